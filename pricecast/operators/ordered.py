@@ -49,26 +49,75 @@ def time_bucket(time_col: str, interval_col: str | None, bars_per_bucket: int) -
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
-    time_col: str,
+    time_col: str | Sequence[str],
     interval_col: str | None = "bar_interval",
     bars_per_bucket: int = DEFAULT_BARS_PER_BUCKET,
+    bucket: F.Column | None = None,
 ) -> DataFrame:
-    """Add ``_rn``, the 1-based position of each row in its series by ``time_col``.
+    """Add ``_rn``, the 1-based position of each row in its series.
 
-    ``(keys, time_col)`` must be unique. Adds ``_bucket`` as well.
+    Rows are ordered by ``time_col`` (one name or several); that order must be
+    unique within a series. The bucket of a row defaults to its time bucket;
+    a caller may pass any ``bucket`` that is non-decreasing in that order.
+    With ``keys=[]`` the whole table is one series, and the counts table then
+    holds one row per bucket. Adds ``_bucket`` as well.
     """
     keys = list(keys)
-    bucketed = df.withColumn(BUCKET, time_bucket(time_col, interval_col, bars_per_bucket))
+    order = [time_col] if isinstance(time_col, str) else list(time_col)
+    if bucket is None:
+        bucket = time_bucket(order[0], interval_col, bars_per_bucket)
+    bucketed = df if BUCKET in df.columns else df.withColumn(BUCKET, bucket)
     counts = bucketed.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys, BUCKET, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_start")
     )
     joined = bucketed.join(offsets, on=[*keys, BUCKET], how="inner")
-    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(time_col)
+    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     return joined.withColumn(RN, F.col("_start") + F.row_number().over(in_bucket)).drop("_start")
 
 
+def number_within_blocks(df: DataFrame, keys: Sequence[str], name: str = "_pos") -> DataFrame:
+    """Add ``name``, the 1-based position of each row among the rows of ``df``
+    in its series, and ``_total``, the series' row count.
+
+    ``df`` must carry ``_block`` and ``_rn`` (for instance a filtered blocked
+    table); positions follow ``_rn`` across blocks. Only a per-block counts
+    table is ordered at series level.
+    """
+    keys = list(keys)
+    counts = df.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *keys,
+        BLOCK,
+        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_start"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
+    )
+    joined = df.join(offsets, on=[*keys, BLOCK], how="inner")
+    return joined.withColumn(name, F.col("_start") + F.row_number().over(block_window(keys))).drop("_start")
+
+
+def next_value(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add ``name``: ``column`` of the next row in series order, across blocks.
+
+    Needs ``_block`` and ``_rn`` and no halo rows. The last row of a block takes
+    the first row of the next non-empty block from a one-row-per-block table.
+    """
+    keys = list(keys)
+    firsts = df.groupBy(*keys, BLOCK).agg(F.min_by(F.col(column), F.col(RN)).alias("_first"))
+    ahead = Window.partitionBy(*keys).orderBy(BLOCK)
+    following = firsts.select(*keys, BLOCK, F.lead("_first").over(ahead).alias("_next_first"))
+    joined = df.join(following, on=[*keys, BLOCK], how="left")
+    w = block_window(keys)
+    return joined.withColumn(
+        name,
+        F.when(F.lead(F.col(RN)).over(w).isNotNull(), F.lead(F.col(column)).over(w)).otherwise(
+            F.col("_next_first")
+        ),
+    ).drop("_next_first")
+
+
 def with_halo(df: DataFrame, halo: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``_block`` and copy each block's last ``halo`` rows into the next block.
 
