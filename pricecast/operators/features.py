@@ -238,3 +238,15 @@ SELECT {out} FROM r WHERE {checks}
 # DuckDB statements of the strict feature table and its exploratory variant.
 FEATURES_STRICT_SQL = _strict_sql(STRICT_START, True)
 FEATURES_STRICT_NOTEBOOK_SQL = _strict_sql(STRICT_START, False)
+
+
+def change(value: str, w: Window) -> F.Column:
+    """``x / previous x - 1`` over ``w``; NULL if either is NULL or previous is 0."""
+    return ratio_change(F.col(value), F.lag(value).over(w))
+
+
+def filled_change(value: str, w: Window) -> F.Column:
+    """The same ratio after carrying the last non-NULL value forward over NULLs."""
+    filled = F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    previous = F.lag(F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))).over(w)
+    return ratio_change(filled, previous)

@@ -45,3 +45,13 @@ def tables_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_root(spark).rstrip('/')}/pricecast-tables"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Cuts the lineage, so later jobs and lost executors re-read the copy instead
+    of recomputing the whole plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
