@@ -10,11 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricecast.session import materialize
+
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
@@ -44,6 +49,69 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def _pair_sums(cols, by, shift):
+    d = len(cols)
+    index = np.arange(4 * d * d, dtype="int32")
+
+    def sums_of(pdf: pd.DataFrame) -> np.ndarray:
+        x = pdf[cols].to_numpy(dtype=float) - shift
+        present = ~np.isnan(x)
+        x0 = np.where(present, x, 0.0)
+        m = present.astype(float)
+        return np.concatenate(
+            [(m.T @ m).ravel(), (x0.T @ m).ravel(), ((x0 * x0).T @ m).ravel(), (x0.T @ x0).ravel()]
+        )
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if by:
+                for key, part in pdf.groupby(by, sort=False, dropna=False):
+                    key = key if isinstance(key, tuple) else (key,)
+                    acc[key] = acc.get(key, 0.0) + sums_of(part)
+            else:
+                acc[()] = acc.get((), 0.0) + sums_of(pdf)
+        for key, values in acc.items():
+            out = pd.DataFrame({"i": index, "v": values})
+            for b, value in zip(by, key):
+                out[b] = value
+            yield out
+
+    return run
+
+
+def _pair_correlations(cols, by):
+    d = len(cols)
+    names_a = np.repeat(np.array(cols, dtype=object), d)
+    names_b = np.tile(np.array(cols, dtype=object), d)
+
+    def finish(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        v = np.zeros(4 * d * d)
+        v[pdf["i"].to_numpy()] = pdf["v"].to_numpy(dtype=float)
+        n, a, q, p = (v[k * d * d:(k + 1) * d * d].reshape(d, d) for k in range(4))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sa, sb = a, a.T
+            sxx = q - sa * sa / n
+            syy = q.T - sb * sb / n
+            sxy = p - sa * sb / n
+            scale_x = np.maximum(q, 1e-300)
+            scale_y = np.maximum(q.T, 1e-300)
+            varies = (n >= 2) & (sxx > 1e-12 * scale_x) & (syy > 1e-12 * scale_y)
+            corr = np.where(varies, sxy / np.sqrt(sxx * syy), np.nan)
+        corr = np.clip(corr, -1.0, 1.0)
+        corr = (corr + corr.T) / 2.0
+        diagonal = np.eye(d, dtype=bool)
+        corr[diagonal] = np.where(varies[diagonal], 1.0, np.nan)
+        out = pd.DataFrame({"col_a": names_a, "col_b": names_b, "corr": corr.ravel()})
+        for b, value in zip(by, key):
+            out[b] = value
+        return out[[*by, "col_a", "col_b", "corr"]]
+
+    return finish
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``, per group of ``by``.
 
@@ -51,32 +119,37 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
     error, with fewer than two such rows or a constant column among them.
     Output: ``by`` columns, ``col_a``, ``col_b``, ``corr``; symmetric, with 1 on
     the diagonal unless NULL.
+
+    Every task reduces its batches to pairwise sums (counts, sums and products
+    over rows where both columns are present) about the overall means; Spark
+    adds them per group, and each group's small sum table becomes its matrix.
     """
     cols = list(cols)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            name = f"c{i}_{j}"
-            sxx = F.regr_sxx(F.col(b), F.col(a))
-            syy = F.regr_syy(F.col(b), F.col(a))
-            if i == j:
-                value = F.when(sxx > 0, F.lit(1.0))
-            else:
-                sxy = F.regr_sxy(F.col(b), F.col(a))
-                value = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            aggs.append(value.alias(name))
-            pairs.append((a, b, name))
-            if i != j:
-                pairs.append((b, a, name))
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    entries = F.array(
-        *[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(n).alias("corr")) for a, b, n in pairs]
-    )
-    return grouped.select(*by, F.inline(entries)).select(
-        *by, "col_a", "col_b", F.least(F.greatest(F.col("corr"), F.lit(-1.0)), F.lit(1.0)).alias("corr")
-    )
+    by = list(by)
+    key_types = [f"`{b}` {df.schema[b].dataType.simpleString()}" for b in by]
+    values = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
+    if by:
+        # Centre each group on its own means, so sums of squares keep their digits.
+        means = values.groupBy(*by).agg(*[F.avg(c).alias(f"_mean_{i}") for i, c in enumerate(cols)])
+        centred = values.join(means, by, "left").select(
+            *by, *[(F.col(c) - F.coalesce(F.col(f"_mean_{i}"), F.lit(0.0))).alias(c) for i, c in enumerate(cols)]
+        )
+        shift = np.zeros(len(cols))
+    else:
+        row = values.agg(*[F.avg(c) for c in cols]).first()
+        shift = np.array([float(v) if v is not None else 0.0 for v in row])
+        centred = values
+    partial = centred.mapInPandas(_pair_sums(cols, by, shift), ", ".join(["i int", "v double", *key_types]))
+    sums = partial.groupBy(*by, "i").agg(F.sum("v").alias("v"))
+    out_schema = ", ".join([*key_types, "col_a string", "col_b string", "corr double"])
+    if by:
+        return sums.groupBy(*by).applyInPandas(_pair_correlations(cols, by), out_schema)
+    finish = _pair_correlations(cols, [])
+
+    def finish_all(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return finish((), pdf)
+
+    return sums.groupBy(F.lit(0).alias("_g")).applyInPandas(finish_all, out_schema)
 
 
 def regression_metrics(
@@ -122,6 +195,10 @@ def order_statistics(
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     out: dict[int, float] = {}
+    total = values.count()
+    if total <= max_collect:
+        got = sorted(r["v"] for r in values.collect())
+        return {int(r): float(got[int(r)]) for r in ranks}
     for rank in sorted(set(int(r) for r in ranks)):
         lo, hi, below = None, None, 0
         while True:
@@ -190,7 +267,7 @@ def histogram(df: DataFrame, col: str, bins: int | str = "auto") -> DataFrame:
     constant column gives one bin [v - 0.5, v + 0.5].
     """
     spark = df.sparkSession
-    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    values = materialize(df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()))
     s = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("a"), F.max("v").alias("b")).first()
     n, lo, hi = int(s["n"]), s["a"], s["b"]
     if n == 0:
@@ -224,7 +301,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     or zero deviation give no rows.
     """
     spark = df.sparkSession
-    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    values = materialize(df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()))
     s = values.agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("a"), F.max("v").alias("b"), F.stddev_samp("v").alias("sd")
     ).first()
@@ -233,14 +310,18 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
         return spark.createDataFrame([], "point int, x double, density double")
     h = float(s["sd"]) * n ** (-0.2)
     lo, hi = float(s["a"]), float(s["b"])
-    xs = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-    sums = values.agg(
-        *[F.sum(F.exp(F.lit(-0.5) * F.pow((F.lit(x) - F.col("v")) / F.lit(h), 2))).alias(f"k{i}") for i, x in enumerate(xs)]
-    )
-    entries = F.array(
-        *[
-            F.struct(F.lit(i + 1).alias("point"), F.lit(x).alias("x"), (F.col(f"k{i}") / F.lit(n * h * SQRT_2PI)).alias("density"))
-            for i, x in enumerate(xs)
-        ]
-    )
-    return sums.select(F.inline(entries)).select(F.col("point").cast("int"), "x", "density")
+    xs = np.array([lo + (hi - lo) * i / (points - 1) for i in range(points)])
+    point_ids = np.arange(1, points + 1, dtype="int32")
+
+    def partial_sums(batches):
+        acc = np.zeros(points)
+        for pdf in batches:
+            v = pdf["v"].to_numpy(dtype=float)
+            for start in range(0, len(v), 4096):
+                u = (xs[None, :] - v[start:start + 4096, None]) / h
+                acc += np.exp(-0.5 * u * u).sum(axis=0)
+        yield pd.DataFrame({"point": point_ids, "k": acc})
+
+    sums = values.mapInPandas(partial_sums, "point int, k double").groupBy("point").agg(F.sum("k").alias("k"))
+    grid = spark.createDataFrame(pd.DataFrame({"point": point_ids, "x": xs}), "point int, x double")
+    return grid.join(sums, "point").select("point", "x", (F.col("k") / F.lit(n * h * SQRT_2PI)).alias("density"))

@@ -24,7 +24,7 @@ from pricecast.operators.prepare import LABEL, StandardScale, kfold_assign, trai
 from pricecast.operators.requests import price_history
 from pricecast.operators.topk import head, tail
 from pricecast.operators.validate import classify_bars, split_valid
-from pricecast.session import tables_root
+from pricecast.session import materialize, tables_root
 from pricecast.sources.bars import ingest_bars, read_table
 from pricecast.sources.tables import VersionedTable, parquet_sink
 
@@ -137,12 +137,13 @@ def usd_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of the ten inputs and the label over the labelled table."""
-    return stats.correlation_matrix(training_set_of(spark, data_dir), [*FEATURES, LABEL])
+    return stats.correlation_matrix(materialize(training_set_of(spark, data_dir)), [*FEATURES, LABEL])
 
 
 def correlation_by_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same correlation matrix, separately for every series."""
-    return stats.correlation_matrix(training_set_of(spark, data_dir), [*FEATURES, LABEL], by=list(SERIES_KEYS))
+    table = materialize(training_set_of(spark, data_dir))
+    return stats.correlation_matrix(table, [*FEATURES, LABEL], by=list(SERIES_KEYS))
 
 
 def label_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def kfold_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten inputs standardized with training-row statistics only."""
-    table = training_set_of(spark, data_dir)
+    table = materialize(training_set_of(spark, data_dir))
     scaler = StandardScale(list(FEATURES)).fit(table.where(F.col("split") == "train"))
     return scaler.transform(table).select(*BAR_KEY, "split", *FEATURES)
 
