@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast import BAR_KEY, FEATURES, SERIES_KEYS
+from pricecast.models.bayes import BayesianLinearRegressor
+from pricecast.models.glm import TweedieRegressor
 from pricecast.models.linear import LinearRegressor, linear_solution
 from pricecast.models.moments import moments
 from pricecast.models.pipeline import model_pipeline
@@ -95,3 +97,31 @@ def per_series_least_squares(table: DataFrame, inputs: Sequence[str] = FEATURES,
 def linear_regression_by_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least-squares model per series; each test row scored by its own series' model."""
     return per_series_least_squares(model_inputs(spark, data_dir))
+
+
+def gamma_regression_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gamma model, log link, L2 penalty 1; labels <= 0 left out of the fit."""
+    _, scored = fit_predict(model_inputs(spark, data_dir), TweedieRegressor(power=2.0, alpha=1.0, link="log"))
+    return scored
+
+
+def tweedie_regression_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisson-power Tweedie model, log link, L2 penalty 1; labels < 0 left out."""
+    _, scored = fit_predict(model_inputs(spark, data_dir), TweedieRegressor(power=1.0, alpha=1.0, link="log"))
+    return scored
+
+
+def bayesian_ridge_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bayesian ridge on the 65 standardized degree-2 terms, with predictive deviations."""
+    _, scored = fit_predict(
+        model_inputs(spark, data_dir), BayesianLinearRegressor(perTerm=False), degree=2, extra=["prediction_std"]
+    )
+    return scored
+
+
+def ard_regression_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARD regression on the 65 standardized degree-2 terms, with predictive deviations."""
+    _, scored = fit_predict(
+        model_inputs(spark, data_dir), BayesianLinearRegressor(perTerm=True), degree=2, extra=["prediction_std"]
+    )
+    return scored
