@@ -18,6 +18,7 @@ from pricecast.models.bayes import BayesianLinearRegressor
 from pricecast.models.glm import TweedieRegressor
 from pricecast.models.linear import LinearRegressor, linear_solution
 from pricecast.models.moments import moments
+from pricecast.models.neighbors import nearest_neighbours, neighbour_prediction
 from pricecast.models.pipeline import model_pipeline
 from pricecast.operators.prepare import LABEL, SPLIT
 from pricecast.plans.jobs import training_set_of
@@ -125,3 +126,34 @@ def ard_regression_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
         model_inputs(spark, data_dir), BayesianLinearRegressor(perTerm=True), degree=2, extra=["prediction_std"]
     )
     return scored
+
+
+def scaled_split(table: DataFrame, inputs: Sequence[str] = FEATURES):
+    """Train and test rows with inputs standardized by training statistics."""
+    from pricecast.operators.prepare import StandardScale
+
+    scaler = StandardScale(list(inputs)).fit(train_rows(table))
+    return scaler.transform(train_rows(table)), scaler.transform(test_rows(table))
+
+
+def knn_predict(table: DataFrame, k: int = 5, weights: str = "uniform", approximate: bool = False) -> DataFrame:
+    """Nearest-neighbour predictions for the test rows of a training set."""
+    train, test = scaled_split(table)
+    nb = nearest_neighbours(train, test, FEATURES, BAR_KEY, LABEL, k, approximate=approximate)
+    pred = neighbour_prediction(nb, BAR_KEY, k, weights)
+    return test.select(*BAR_KEY, LABEL).join(pred, list(BAR_KEY), "left")
+
+
+def knn_regression_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean label of the five nearest training rows, exact search."""
+    return knn_predict(model_inputs(spark, data_dir), 5, "uniform")
+
+
+def knn_regression_distance_weighted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverse-distance-weighted mean label of the five nearest training rows."""
+    return knn_predict(model_inputs(spark, data_dir), 5, "distance")
+
+
+def approx_knn_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-nearest-neighbour prediction probing only the nearest cells."""
+    return knn_predict(model_inputs(spark, data_dir), 5, "uniform", approximate=True)
