@@ -20,6 +20,7 @@ from pricecast.models.linear import LinearRegressor, linear_solution
 from pricecast.models.moments import moments
 from pricecast.models.neighbors import nearest_neighbours, neighbour_prediction
 from pricecast.models.pipeline import model_pipeline
+from pricecast.models.trees import TreeEnsembleRegressor
 from pricecast.operators.prepare import LABEL, SPLIT
 from pricecast.plans.jobs import training_set_of
 from pricecast.session import materialize
@@ -157,3 +158,28 @@ def knn_regression_distance_weighted_job(spark: SparkSession, data_dir: str) ->
 def approx_knn_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-nearest-neighbour prediction probing only the nearest cells."""
     return knn_predict(model_inputs(spark, data_dir), 5, "uniform", approximate=True)
+
+
+def random_forest_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest of 100 bootstrapped trees, depth up to 9, every feature at every split."""
+    model = TreeEnsembleRegressor(kind="forest", numTrees=100, maxDepth=9, minSamplesSplit=2)
+    return fit_predict(model_inputs(spark, data_dir), model)[1]
+
+
+def adaboost_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AdaBoost.R2 with 50 depth-3 trees, learning rate 1, linear loss."""
+    model = TreeEnsembleRegressor(kind="adaboost", numTrees=50, maxDepth=3, learningRate=1.0)
+    return fit_predict(model_inputs(spark, data_dir), model)[1]
+
+
+def gradient_boosting_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared-loss gradient boosting: 100 depth-3 trees, learning rate 0.1."""
+    model = TreeEnsembleRegressor(kind="boost", numTrees=100, maxDepth=3, learningRate=0.1, minSamplesSplit=2)
+    return fit_predict(model_inputs(spark, data_dir), model)[1]
+
+
+def regularized_boosting_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-order boosting: 100 trees of depth up to 6, rate 0.3, leaves shrunk by H + 1."""
+    model = TreeEnsembleRegressor(kind="boost", numTrees=100, maxDepth=6, learningRate=0.3, leafLambda=1.0,
+                                  minChildWeight=1.0, minSamplesSplit=2, criterion="second_order")
+    return fit_predict(model_inputs(spark, data_dir), model)[1]
