@@ -152,3 +152,30 @@ def tune_tweedie_regression_job(spark: SparkSession, data_dir: str) -> DataFrame
         model_inputs(spark, data_dir), "tweedie_regression", candidates, tuning.make_tweedie(False),
         lambda folds: tuning.tweedie_grid_scores(folds, candidates, drop_out_of_domain=False),
     )
+
+
+def _tune_trees(spark: SparkSession, data_dir: str, model: str, candidates: list[dict]) -> DataFrame:
+    return tuning.tune_and_evaluate(
+        model_inputs(spark, data_dir), model, candidates, tuning.make_tree(model),
+        lambda folds: tuning.tree_grid_scores(folds, model, candidates),
+    )
+
+
+def tune_random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the forest over tree count, split criterion, depth and minimum split size."""
+    return _tune_trees(spark, data_dir, "random_forest", tuning.forest_candidates())
+
+
+def tune_adaboost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune AdaBoost.R2 over tree count and learning rate."""
+    return _tune_trees(spark, data_dir, "adaboost", tuning.adaboost_candidates())
+
+
+def tune_gradient_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune squared-loss gradient boosting over trees, rate, depth and minimum split size."""
+    return _tune_trees(spark, data_dir, "gradient_boosting", tuning.gradient_boosting_candidates())
+
+
+def tune_regularized_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune second-order boosting over trees, rate, depth and minimum child weight."""
+    return _tune_trees(spark, data_dir, "regularized_boosting", tuning.regularized_boosting_candidates())
