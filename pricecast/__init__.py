@@ -14,7 +14,7 @@ Layout:
   features, validation, joins against requests and currency rates, profiles.
 - ``models``    ``pyspark.ml`` estimators whose fitting is distributed.
 - ``plans``     end-to-end jobs composed of the above, tuning and run records.
-- ``streaming`` Structured Streaming versions of the history and feature jobs.
+- ``streaming`` Structured Streaming upkeep of the history, features and forecasts.
 """
 
 SERIES_KEYS = ("symbol", "bar_interval")

@@ -47,13 +47,21 @@ def record_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def save_linear_model(spark: SparkSession, table: DataFrame) -> int:
+    """Fit least squares on the training rows and save it as the next version; returns the version."""
+    fitted = model_pipeline(LinearRegressor(fitIntercept=True), FEATURES).fit(train_rows(table))
+    version, _ = _registry(spark).register("linear_regression", fitted, list(FEATURES), PREDICTION, train_rows(table))
+    return version
+
+
+def saved_linear_model(spark: SparkSession, version: int):
+    return _registry(spark).load("linear_regression", version)
+
+
 def save_and_reload_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the least-squares pipeline as the next version, reload it, score the test rows."""
     table = model_inputs(spark, data_dir)
-    fitted = model_pipeline(LinearRegressor(fitIntercept=True), FEATURES).fit(train_rows(table))
-    registry = _registry(spark)
-    version, _ = registry.register("linear_regression", fitted, list(FEATURES), PREDICTION, train_rows(table))
-    reloaded = registry.load("linear_regression", version)
+    reloaded = saved_linear_model(spark, save_linear_model(spark, table))
     return reloaded.transform(test_rows(table)).select(*BAR_KEY, LABEL, PREDICTION)
 
 
