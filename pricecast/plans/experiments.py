@@ -18,6 +18,7 @@ from pricecast.plans.jobs import history
 from pricecast.plans.modeling import PREDICTION, fit_predict, knn_predict, model_inputs, test_rows, train_rows
 from pricecast.plans.runs import ModelRegistry, record_run, run_row
 from pricecast.session import materialize, tables_root
+from pricecast.sources.tables import VersionedTable
 
 TEST_SIZE = 0.15
 LINEAR_PARAMS = {"fit_intercept": True, "positive": False}
@@ -79,9 +80,7 @@ def score_latest_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = registry.load("linear_regression", version)
     latest = tail(table, 1).drop("pos")
     forecasts = model.transform(latest).select(*SERIES_KEYS, "bar_time", PREDICTION)
-    path = f"{tables_root(spark)}/latest_forecasts"
-    forecasts.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return VersionedTable(spark, f"{tables_root(spark)}/latest_forecasts").append(forecasts)
 
 
 def actual_vs_predicted_job(spark: SparkSession, data_dir: str) -> DataFrame:

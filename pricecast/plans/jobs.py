@@ -26,7 +26,7 @@ from pricecast.operators.topk import head, tail
 from pricecast.operators.validate import classify_bars, split_valid
 from pricecast.session import materialize, tables_root
 from pricecast.sources.bars import ingest_bars, read_table
-from pricecast.sources.tables import VersionedTable, parquet_sink
+from pricecast.sources.tables import VersionedTable
 
 BAR_VIEW = ["open", "high", "low", "close", "volume"]
 
@@ -45,8 +45,8 @@ def _out(spark: SparkSession, name: str) -> str:
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-    path = parquet_sink(df, _out(spark, name), partition_by)
-    return spark.read.parquet(path)
+    """Store ``df`` as the next snapshot of the named table and read that snapshot back."""
+    return VersionedTable(spark, _out(spark, name)).append(df, partition_by)
 
 
 def null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +104,11 @@ def quarantine_invalid_bars_job(spark: SparkSession, data_dir: str) -> DataFrame
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean, quarantined = split_valid(classified)
-        parquet_sink(clean, _out(spark, "bars_clean"))
-        parquet_sink(quarantined, _out(spark, "bars_quarantine"))
+        _write_and_read(spark, clean, "bars_clean")
+        stored = _write_and_read(spark, quarantined, "bars_quarantine")
     finally:
         classified.unpersist()
-    return spark.read.parquet(_out(spark, "bars_quarantine"))
+    return stored
 
 
 def head_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +187,5 @@ def write_features_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame
     table = feat.features_partial(history(spark, data_dir))
     day = utc_date("bar_time")
     dated = table.withColumn("year", F.year(day).cast("int")).withColumn("month", F.month(day).cast("int"))
-    path = parquet_sink(dated, _out(spark, "features_by_month"), ["year", "month"])
-    back = spark.read.parquet(path)
+    back = _write_and_read(spark, dated, "features_by_month", ["year", "month"])
     return back.select(*table.columns, F.col("year").cast("int"), F.col("month").cast("int"))

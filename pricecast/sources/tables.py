@@ -69,12 +69,23 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.path_of(version))
 
-    def write(self, df: DataFrame) -> int:
+    def write(self, df: DataFrame, partition_by=None) -> int:
         """Commit ``df`` as the next snapshot and return its number.
 
         The write uses error-if-exists mode, so two writers can never both
         claim the same number.
         """
         version = (self.latest() or 0) + 1
-        df.write.mode("errorifexists").parquet(self.path_of(version))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path_of(version))
         return version
+
+    def append(self, df: DataFrame, partition_by=None) -> DataFrame:
+        """Commit ``df`` as the next snapshot and return that snapshot.
+
+        Readers of earlier snapshots keep their files, so a job can be run
+        again while the result of an earlier run is still in use.
+        """
+        return self.read(self.write(df, partition_by))
