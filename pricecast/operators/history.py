@@ -32,24 +32,28 @@ HISTORY_VALUES = (
 )
 
 
-def latest_fetch(rows: DataFrame, key=BAR_KEY, pre_partitioned: bool = False) -> DataFrame:
+def latest_fetch(rows: DataFrame, key=BAR_KEY, pre_partitioned: bool = False,
+                 values=HISTORY_VALUES) -> DataFrame:
     """Reduce bar rows to one per key, keeping the greatest (fetched_at, request_id).
 
     ``rows`` must already have NaN prices as NULL. A later fetch wins even where
     its values are NULL. With ``pre_partitioned`` the caller has already
     clustered ``rows`` on a subset of ``key`` and no new shuffle is planned.
+    ``values`` names the columns carried from the winning row; a caller that
+    needs fewer passes only those, so the scan reads only those (the optimizer
+    cannot prune fields of the winning struct by itself).
     """
     winner = F.max_by(
-        F.struct(*[F.col(c) for c in HISTORY_VALUES]),
+        F.struct(*[F.col(c) for c in values]),
         F.struct(F.col("fetched_at"), F.col("request_id")),
     ).alias("_w")
     merged = rows.groupBy(*key).agg(winner)
-    return merged.select(*key, *[F.col(f"_w.{c}").alias(c) for c in HISTORY_VALUES])
+    return merged.select(*key, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
-def merge_bar_history(raw_bars: DataFrame) -> DataFrame:
-    """History H from raw provider rows (NaN read as NULL)."""
-    return latest_fetch(ingest_bars(raw_bars))
+def merge_bar_history(raw_bars: DataFrame, values=HISTORY_VALUES) -> DataFrame:
+    """History H from raw provider rows (NaN read as NULL), with the given value columns."""
+    return latest_fetch(ingest_bars(raw_bars), values=values)
 
 
 def upsert_history(table: VersionedTable, batch: DataFrame) -> int:

@@ -14,7 +14,7 @@ from pricecast.operators import features as feat
 from pricecast.operators.prepare import LABEL
 from pricecast.operators.topk import tail
 from pricecast.plans import tuning
-from pricecast.plans.jobs import history
+from pricecast.plans.jobs import PRICE_VALUES, history
 from pricecast.plans.modeling import PREDICTION, fit_predict, knn_predict, model_inputs, test_rows, train_rows
 from pricecast.plans.runs import ModelRegistry, record_run, run_row
 from pricecast.session import materialize, tables_root
@@ -69,7 +69,7 @@ def save_and_reload_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_latest_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each series' next close from its latest feature row with a saved,
     reloaded least-squares model; the forecasts are written as a table."""
-    h = history(spark, data_dir)
+    h = history(spark, data_dir, PRICE_VALUES)
     table = materialize(feat.features_partial(h))
     from pricecast.operators.prepare import training_set
 
