@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pricecast.operators import features as ft
-from pricecast.plans import jobs
+from pricecast.plans import jobs, streams
 from pricecast.plans import statements as st
 from tests.helpers import assert_frames_match, duck_frame
 
@@ -17,6 +17,8 @@ CASES = {
     "null_profile": (jobs.null_profile_job, st.NULL_PROFILE_SQL, ["column"]),
     "ingest_bars": (jobs.ingest_bars_job, st.INGEST_BARS_SQL, K + ["request_id", "fetched_at", "close", "volume"]),
     "merge_bar_history": (jobs.merge_bar_history_job, st.MERGE_BAR_HISTORY_SQL, K),
+    "stream_bar_history": (streams.stream_bar_history_job, st.MERGE_BAR_HISTORY_SQL, K),
+    "incremental_features": (streams.incremental_features_job, ft.FEATURES_PARTIAL_SQL, K),
     "features_partial": (jobs.features_partial_job, ft.FEATURES_PARTIAL_SQL, K),
     "features_strict": (jobs.features_strict_job, ft.FEATURES_STRICT_SQL, K),
     "features_strict_notebook": (jobs.features_strict_notebook_job, ft.FEATURES_STRICT_NOTEBOOK_SQL, K),
@@ -51,7 +53,8 @@ def test_job_matches_statement(spark, sf001, name):
     assert_frames_match(job(spark, sf001), duck_frame(sf001, sql), key, rtol=1e-7)
 
 
-@pytest.mark.parametrize("name", ["features_partial", "features_strict", "training_set", "usd_bars", "price_history"])
+@pytest.mark.parametrize("name", ["features_partial", "features_strict", "training_set", "usd_bars", "price_history",
+                                  "stream_bar_history", "incremental_features"])
 def test_job_matches_statement_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
