@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast import BAR_KEY
+from pricecast import BAR_KEY, SERIES_KEYS, TIME_COL
+from pricecast.operators.ordered import BUCKET, DEFAULT_BARS_PER_BUCKET, time_bucket
 from pricecast.sources.bars import ingest_bars
 from pricecast.sources.tables import VersionedTable
 
@@ -51,6 +52,25 @@ def latest_fetch(rows: DataFrame, key=BAR_KEY, pre_partitioned: bool = False,
     return merged.select(*key, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
+def bucketed_history(bars: DataFrame, values=HISTORY_VALUES, bars_per_bucket: int = DEFAULT_BARS_PER_BUCKET,
+                     keys=SERIES_KEYS, time_col: str = TIME_COL) -> DataFrame:
+    """The history with each bar's time bucket, clustered by (series, bucket).
+
+    ``bars`` must already have NaN prices as NULL. The rows are shuffled once
+    by series and time bucket; the latest-fetch reduction (grouped by the bar
+    key plus its bucket, which the bar key determines) and the row numbering
+    of ordered windows, whose counts and in-bucket ranks group by (series,
+    bucket) too, then all run on that one partitioning instead of shuffling
+    the whole table again. A bucket spans a bounded number of bar intervals,
+    so a series holding many rows still spreads over many tasks.
+    """
+    keys = list(keys)
+    with_bucket = bars.withColumn(BUCKET, time_bucket(time_col, "bar_interval", bars_per_bucket))
+    clustered = with_bucket.repartition(*keys, BUCKET)
+    reduced = latest_fetch(clustered, key=[*keys, BUCKET, time_col], values=values)
+    return reduced.select(*keys, time_col, *values, BUCKET)
+
+
 def merge_bar_history(raw_bars: DataFrame, values=HISTORY_VALUES) -> DataFrame:
     """History H from raw provider rows (NaN read as NULL), with the given value columns."""
     return latest_fetch(ingest_bars(raw_bars), values=values)

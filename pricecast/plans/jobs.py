@@ -17,7 +17,7 @@ from pricecast.functions.columns import utc_date
 from pricecast.operators import features as feat
 from pricecast.operators import stats
 from pricecast.operators.fx import usd_bars
-from pricecast.operators.history import HISTORY_VALUES, merge_bar_history, upsert_history
+from pricecast.operators.history import HISTORY_VALUES, bucketed_history, merge_bar_history, upsert_history
 from pricecast.operators.ordered import next_value
 from pricecast.operators.overlay import price_overlay
 from pricecast.operators.prepare import LABEL, StandardScale, kfold_assign, training_set
@@ -45,6 +45,12 @@ def history(spark: SparkSession, data_dir: str, values=HISTORY_VALUES) -> DataFr
     return merge_bar_history(raw_bars(spark, data_dir), values)
 
 
+def window_history(spark: SparkSession, data_dir: str, values=PRICE_VALUES) -> DataFrame:
+    """H for ordered-window jobs: clustered by series and time bucket, so the
+    reduction and the row numbering share one shuffle of the raw rows."""
+    return bucketed_history(ingest_bars(raw_bars(spark, data_dir)), values)
+
+
 def _out(spark: SparkSession, name: str) -> str:
     return f"{tables_root(spark)}/{name}"
 
@@ -73,22 +79,22 @@ def merge_bar_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_partial_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model feature table from 2019-01-01, written as Parquet."""
-    return _write_and_read(spark, feat.features_partial(history(spark, data_dir, PRICE_VALUES)), "features_partial")
+    return _write_and_read(spark, feat.features_partial(window_history(spark, data_dir)), "features_partial")
 
 
 def features_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict feature table from 2022-01-01, written as Parquet."""
-    return _write_and_read(spark, feat.features_strict(history(spark, data_dir, STRICT_VALUES)), "features_strict")
+    return _write_and_read(spark, feat.features_strict(window_history(spark, data_dir, STRICT_VALUES)), "features_strict")
 
 
 def features_strict_notebook_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict feature table without the close return, written as Parquet."""
-    table = feat.features_strict(history(spark, data_dir, STRICT_VALUES), close_diff=False)
+    table = feat.features_strict(window_history(spark, data_dir, STRICT_VALUES), close_diff=False)
     return _write_and_read(spark, table, "features_strict_notebook")
 
 
 def training_set_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_set(history(spark, data_dir, PRICE_VALUES))
+    return training_set(window_history(spark, data_dir))
 
 
 def training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +170,7 @@ def label_kernel_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with the next row's close as label and the own close as a
     'tomorrow equals today' prediction; a series' last row is dropped."""
-    table = feat.features_partial(history(spark, data_dir, PRICE_VALUES), keep_order=True)
+    table = feat.features_partial(window_history(spark, data_dir), keep_order=True)
     labelled = next_value(table, list(SERIES_KEYS), "close", LABEL).where(F.col(LABEL).isNotNull())
     return labelled.withColumn("prediction", F.col("close"))
 
@@ -189,7 +195,7 @@ def standard_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_features_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table in year/month folders of the bar's UTC date and read it back."""
-    table = feat.features_partial(history(spark, data_dir, PRICE_VALUES))
+    table = feat.features_partial(window_history(spark, data_dir))
     day = utc_date("bar_time")
     dated = table.withColumn("year", F.year(day).cast("int")).withColumn("month", F.month(day).cast("int"))
     back = _write_and_read(spark, dated, "features_by_month", ["year", "month"])
