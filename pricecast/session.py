@@ -48,10 +48,14 @@ def tables_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
 
     Cuts the lineage, so later jobs and lost executors re-read the copy instead
-    of recomputing the whole plan.
+    of recomputing the whole plan. One pass computes and stores the rows (a
+    reliable RDD checkpoint would run the plan a second time to write it), and
+    later reads take only the columns and row groups they need.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
