@@ -33,13 +33,12 @@ HISTORY_VALUES = (
 )
 
 
-def latest_fetch(rows: DataFrame, key=BAR_KEY, pre_partitioned: bool = False,
-                 values=HISTORY_VALUES) -> DataFrame:
+def latest_fetch(rows: DataFrame, key=BAR_KEY, values=HISTORY_VALUES) -> DataFrame:
     """Reduce bar rows to one per key, keeping the greatest (fetched_at, request_id).
 
     ``rows`` must already have NaN prices as NULL. A later fetch wins even where
-    its values are NULL. With ``pre_partitioned`` the caller has already
-    clustered ``rows`` on a subset of ``key`` and no new shuffle is planned.
+    its values are NULL. If ``rows`` are already clustered on a subset of
+    ``key`` (see ``bucketed_history``), Spark plans no new shuffle.
     ``values`` names the columns carried from the winning row; a caller that
     needs fewer passes only those, so the scan reads only those (the optimizer
     cannot prune fields of the winning struct by itself).
