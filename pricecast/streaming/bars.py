@@ -56,6 +56,7 @@ class BarStreamState:
         self.history = VersionedTable(spark, f"{self.root}/history")
         self.features = VersionedTable(spark, f"{self.root}/features")
         self.forecasts = VersionedTable(spark, f"{self.root}/forecasts")
+        self.scored_by = VersionedTable(spark, f"{self.root}/scored_by")
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str) -> "BarStreamState":
@@ -152,3 +153,44 @@ def run_bar_stream(spark: SparkSession, source_dir: str, state: BarStreamState,
         query.stop()
         return False
     return True
+
+
+def model_fingerprint(model: PipelineModel, digits: int = 12) -> str:
+    """A digest of every stage's parameters, numbers rounded to ``digits``
+    significant digits, so refitting on the same rows gives the same digest."""
+
+    def show(v):
+        if isinstance(v, float):
+            return f"{v:.{digits}g}"
+        if isinstance(v, (list, tuple)):
+            return "[" + ",".join(show(x) for x in v) + "]"
+        return repr(v)
+
+    parts = []
+    for stage in model.stages:
+        params = sorted((p.name, show(v)) for p, v in stage.extractParamMap().items())
+        parts.append(type(stage).__name__ + repr(params))
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()
+
+
+def rescore_if_model_changed(state: BarStreamState, model: PipelineModel, model_id: str,
+                             prediction: str = "prediction") -> bool:
+    """Score every stored feature row again when ``model_id`` differs from the
+    model that made the stored forecasts, and record ``model_id``; True when
+    it rescored.
+
+    Call it before a run, so rows the run does not touch are never left with
+    an older model's forecasts. The id is recorded after the forecasts are
+    written, so a stop in between only repeats the rescoring.
+    """
+    spark = state.history.spark
+    recorded = state.scored_by.read()
+    if recorded is not None and recorded.first()["model_id"] == model_id:
+        return False
+    features = state.features.read()
+    if features is not None:
+        scored = model.transform(features).select(*BAR_KEY, F.col(prediction).cast("double").alias("prediction"))
+        state.forecasts.write(scored)
+    state.scored_by.write(spark.createDataFrame([(model_id,)], "model_id string").coalesce(1))
+    return features is not None
+

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pricecast.plans.experiments import saved_linear_model
 from pricecast.plans.jobs import history
 from pricecast.plans.runs import ModelRegistry
 from pricecast.session import tables_root
+from pricecast.streaming.bars import BarStreamState, model_fingerprint, rescore_if_model_changed, run_bar_stream
 
 
 def test_benchmark_ranks_every_model_by_test_r2(spark, sf0001):
@@ -38,3 +41,23 @@ def test_stream_forecasts_score_every_feature_row(spark, sf0001):
     worst = joined.agg(F.max(F.abs(F.col("prediction") - F.col("want")) / F.abs(F.col("want")))).first()[0]
     assert worst < 1e-9
     assert got.columns == ["symbol", "bar_interval", "bar_time", "prediction"]
+
+
+def test_a_new_model_rescores_every_stored_forecast(spark, sf0001):
+    table = modeling.model_inputs(spark, sf0001)
+    state = BarStreamState(spark, tempfile.mkdtemp(prefix="run-"))
+    first = modeling.model_pipeline(LinearRegressor(fitIntercept=True), ["open", "high", "low"]).fit(
+        modeling.train_rows(table))
+    assert not rescore_if_model_changed(state, first, model_fingerprint(first))
+    assert run_bar_stream(spark, sf0001, state, model=first, files="price_bars.parquet", timeout_seconds=300)
+    refit = modeling.model_pipeline(LinearRegressor(fitIntercept=True), ["open", "high", "low"]).fit(
+        modeling.train_rows(table))
+    assert model_fingerprint(refit) == model_fingerprint(first)
+    assert not rescore_if_model_changed(state, refit, model_fingerprint(refit))
+    second = modeling.model_pipeline(LinearRegressor(fitIntercept=False), ["open", "high", "low"]).fit(
+        modeling.train_rows(table))
+    assert rescore_if_model_changed(state, second, model_fingerprint(second))
+    want = second.transform(state.features.read()).select(*BAR_KEY, F.col("prediction").alias("want"))
+    joined = state.forecasts.read().join(want, list(BAR_KEY), "full_outer")
+    assert joined.where(F.col("prediction").isNull() | F.col("want").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("prediction") - F.col("want")) > 1e-9 * F.abs(F.col("want"))).count() == 0
