@@ -15,8 +15,17 @@ Layout:
 - ``models``    ``pyspark.ml`` estimators whose fitting is distributed.
 - ``plans``     end-to-end jobs composed of the above, tuning and run records.
 - ``streaming`` Structured Streaming upkeep of the history, features and forecasts.
+
+Functions that run on executors travel with the job, so workers need no
+installed copy of the package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SERIES_KEYS = ("symbol", "bar_interval")
 TIME_COL = "bar_time"
 BAR_KEY = SERIES_KEYS + (TIME_COL,)
