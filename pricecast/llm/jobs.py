@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm import decontaminate, jaccard
+from pricecast.llm import decontaminate, jaccard, language, packing, tokencount
+
+#: The end-of-text token of the byte-level vocabulary, and the id that ends a packed document.
+END_OF_TEXT = {"<|endoftext|>": 50256}
+DOCUMENT_END = 1
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +34,28 @@ def benchmark_passages_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to: 4-word shingles, 85% in common."""
     return jaccard.near_duplicates(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as sequences of 2,048 tokens in which sources keep their shares."""
+    packed = packing.pack(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"), END_OF_TEXT, DOCUMENT_END)
+    return packing.with_checksum(packed).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
+
+
+def held_out(doc_id: str) -> Column:
+    """A quarter of the documents, kept out of every fit to measure it."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    documents = _table(spark, folder, "documents")
+    model = language.fit_languages(documents.where(~held_out("doc_id")), language.read_pieces(_vocabulary("piece_bpe_32k.model")))
+    return language.identify_language(documents, model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and whether that exceeds a 4,096-token context."""
+    counts = tokencount.count_tokens(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
