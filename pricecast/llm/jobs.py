@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm import decontaminate, jaccard, language, packing, tokencount
+from pricecast.llm import archive, chat, decontaminate, extract, jaccard, language, neighbors, packing, secrets, tokencount
+from pricecast.session import scratch_path
 
 #: The end-of-text token of the byte-level vocabulary, and the id that ends a packed document.
 END_OF_TEXT = {"<|endoftext|>": 50256}
 DOCUMENT_END = 1
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """A public tokenizer file; `TOKENIZER_DIR` names their folder."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -38,7 +43,7 @@ def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences of 2,048 tokens in which sources keep their shares."""
-    packed = packing.pack(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"), END_OF_TEXT, DOCUMENT_END)
+    packed = packing.pack(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"), END_OF_TEXT, DOCUMENT_END)
     return packing.with_checksum(packed).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
 
@@ -51,11 +56,66 @@ def held_out(doc_id: str) -> Column:
 def document_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labels of three quarters of them."""
     documents = _table(spark, folder, "documents")
-    model = language.fit_languages(documents.where(~held_out("doc_id")), language.read_pieces(_vocabulary("piece_bpe_32k.model")))
+    model = language.fit_languages(documents.where(~held_out("doc_id")), language.read_pieces(vocabulary("piece_bpe_32k.model")))
     return language.identify_language(documents, model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
 
 
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens every document has, and whether that exceeds a 4,096-token context."""
-    counts = tokencount.count_tokens(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+    counts = tokencount.count_tokens(_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def web_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages in a new archive and list its records as read back."""
+    place = scratch_path(spark, "web-archive")
+    # The pages carry no capture time, so their records get a fixed one.
+    archive.write_archive(_table(spark, folder, "pages"), place, "page_id", "url", "html", date="1970-01-01T00:00:00Z")
+    return archive.read_archive(spark, place).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_secrets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a digest of the secrets in every document."""
+    found = secrets.scan_secrets(_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*secrets.PLAIN))
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.PLAIN],
+        F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract.extract_main_text(_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbors.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation and of its learned texts, read back from the formatted text."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row in batch.itertuples():
+                turns, data = chat.read_turns(row.formatted), row.formatted.encode()
+                learned = "".join(chat.unescape(data[a:b]) for a, b in zip(row.loss_starts, row.loss_ends))
+                said = "".join(f"{role}\n{text}\n" for role, text in turns)
+                rows.append((row.conv_id, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learned),
+                             hashlib.sha256(learned.encode()).hexdigest(), len(row.formatted)))
+            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    formatted = chat.format_conversations(conversations)
+    kind = formatted.schema["conv_id"].dataType.simpleString()
+    return formatted.mapInPandas(
+        read, f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
