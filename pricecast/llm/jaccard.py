@@ -10,10 +10,13 @@ are multiplied:
 * An entry's place in both prefixes and both sizes bound the overlap from above.
   Pairs whose bound is too small are dropped before they are counted.
 
-Each column first links its rows to one leader. Rows that a chain of verified
-links already joins need no further comparison; only rows of a column that lie
-in different components are paired up. So a large group of near copies costs
-about one comparison per member, while no link between components is missed.
+Each column first compares its rows with one leader. Rows that a chain of links
+already joins need no further comparison; only rows of a column that lie in
+different components are paired up. If many rows have the same leader, they are
+not paired one by one: a dense product of their incidence with the leader's
+n-grams, block by block, bounds all their overlaps at once. So a large group of
+near copies gives few pairs to verify, while no link between components is
+missed.
 
 Defined results: a text of fewer words than ``width`` has its whole word
 sequence as its only n-gram. Null and wordless texts have none and stay alone.
@@ -25,6 +28,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +37,33 @@ from pricecast.llm import words as w
 from pricecast.llm.components import connected_components
 from pricecast.session import materialize
 
-SLOT_BITS = 20
+SLOT_BITS = 22
+LEVEL_BITS = 6
+#: Rows with one leader are compared by a dense product if there are at least so many.
+CROWD = 16
+BLOCK_ROWS = 1024
 
 
-def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct n-gram hashes of each text."""
+def _sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """The distinct n-grams of each text, sorted.
+
+    With ``levels``, an n-gram's first bits are the level of its rarest word, so
+    that sorting puts rare n-grams first.
+    """
     hashes, bounds = w.word_hashes(texts, w.NOT_SPACE)
-    grams = w.shingle_hashes(hashes, width)
+    common = None if levels is None else levels[hashes >> np.uint64(64 - SLOT_BITS)].astype(np.uint64)
+
+    def grams_of(low: int, high: int, n: int) -> np.ndarray:
+        found = w.shingle_hashes(hashes[low:high], n) >> np.uint64(LEVEL_BITS)
+        if common is not None and len(found):
+            rarest = np.lib.stride_tricks.sliding_window_view(common[low:high], n).min(axis=1)
+            found |= rarest << np.uint64(64 - LEVEL_BITS)
+        return found
+
+    grams = grams_of(0, len(hashes), width)
     for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if high - low < width:
-            yield w.shingle_hashes(hashes[low:high], high - low) if high > low else hashes[:0]
+            yield grams_of(low, high, high - low) if high > low else hashes[:0]
             continue
         found = np.sort(grams[low:high - width + 1])
         keep = np.empty(len(found), bool)
@@ -51,44 +72,46 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield found[keep]
 
 
-def _crowding(documents: DataFrame, text: str, width: int) -> bytes:
-    """How widely shared the n-grams of each hash slot are, as one small level per slot.
+def _word_levels(documents: DataFrame, text: str) -> bytes:
+    """The logarithm of how often the words of each hash slot occur, one byte per slot.
 
-    The table has ``2**SLOT_BITS`` bytes at any input size. It only orders the
-    n-grams, so a level that is off makes the search slower, never wrong.
+    An n-gram is at most as frequent as its rarest word. The table has
+    ``2**SLOT_BITS`` bytes at any input size. It only orders the n-grams, so a
+    level that is off makes the search slower, never wrong.
     """
+    block = 1 << 12
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             hashes, _ = w.word_hashes(batch.column(0), w.NOT_SPACE)
-            slots = (w.shingle_hashes(hashes, width) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            counts += np.bincount(slots, minlength=len(counts))
-        mean = counts.mean()
-        crowded = np.flatnonzero(counts > mean + 6 * np.sqrt(mean) + 6)
-        yield pa.RecordBatch.from_arrays([pa.array(crowded), pa.array(counts[crowded])], ["slot", "n"])
+            slots, n = np.unique((hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32), return_counts=True)
+            counts[slots] += n
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        levels = np.zeros(block, np.uint8)
+        levels[rows["slot"] % block] = np.log2(rows["n"].to_numpy(float)).astype(np.uint8)
+        return pd.DataFrame({"block": [rows["slot"].iloc[0] // block], "levels": [levels.tobytes()]})
 
-    found = documents.select(F.col(text).cast("string")).mapInArrow(scan, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    table = found.toArrow()
-    levels = np.zeros(1 << SLOT_BITS, np.uint8)
-    levels[table["slot"].to_numpy()] = np.log2(table["n"].to_numpy().astype(float)).astype(np.uint8)
-    return levels.tobytes()
+    counted = documents.select(F.col(text).cast("string")).mapInArrow(scan, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    out = bytearray(1 << SLOT_BITS)
+    for at, levels in counted.groupBy((F.col("slot") / block).cast("int")).applyInPandas(pack, "block int, levels binary").collect():
+        out[at * block:(at + 1) * block] = levels
+    return bytes(out)
 
 
-def _signatures(documents: DataFrame, doc_id: str, text: str, width: int, percent: int, crowding: bytes) -> DataFrame:
+def _signatures(documents: DataFrame, doc_id: str, text: str, width: int, percent: int, levels: bytes) -> DataFrame:
     """Each text's set size, a digest of its set, and the set's prefix."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = np.frombuffer(crowding, np.uint8)
+        table = np.frombuffer(levels, np.uint8)
         for batch in batches:
             sizes, digests, prefixes = [], [], []
-            for grams in _sets(batch.column(1), width):
-                level = levels[grams >> np.uint64(64 - SLOT_BITS)]
-                if level.any():
-                    ordered = grams[np.argsort(level, kind="stable")]
-                else:
-                    ordered = grams
+            for grams in _sets(batch.column(1), width, table):
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
-                prefixes.append(ordered[:len(grams) - -(-percent * len(grams) // 100) + 1])
+                prefixes.append(grams[:len(grams) - -(-percent * len(grams) // 100) + 1])
             lengths = [len(x) for x in prefixes]
             joined = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -125,8 +148,8 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def _links(documents: DataFrame, doc_id: str, text: str, width: int, percent: int, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar enough."""
+def _compare(documents: DataFrame, doc_id: str, text: str, width: int, pairs: DataFrame) -> DataFrame:
+    """``a, b, n_a, n_b, common, held`` of each pair's whole sets; bit k of ``held``: a has b's k-th n-gram."""
     pairs = materialize(pairs.distinct())
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = w.hash_filter(nodes, F.xxhash64("node"))
@@ -134,20 +157,68 @@ def _links(documents: DataFrame, doc_id: str, text: str, width: int, percent: in
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = w.open_filter(wanted)
         for batch in batches:
-            rows = np.flatnonzero(w.passes(marked, batch.column(2).to_numpy()))
-            kept = batch.take(pa.array(rows))
+            kept = batch.take(pa.array(np.flatnonzero(w.passes(marked, batch.column(2).to_numpy()))))
             sets = list(_sets(kept.column(1), width))
             joined = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [kept.column(0), w.list_column(joined.view(np.int64), [len(x) for x in sets])], ["node", "grams"])
 
+    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = []
+            for k in (2, 3):
+                grams = batch.column(k)
+                columns.append((grams.flatten().to_numpy(zero_copy_only=False), (grams.offsets.to_numpy() - grams.offsets[0].as_py()).tolist()))
+            (a, a_at), (b, b_at) = columns
+            held = [np.isin(b[b_at[k]:b_at[k + 1]], a[a_at[k]:a_at[k + 1]], assume_unique=True) for k in range(len(batch))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(np.diff(a_at)), pa.array(np.diff(b_at)), pa.array([int(x.sum()) for x in held], pa.int64()),
+                 pa.array([np.packbits(x).tobytes() for x in held], pa.binary())], ["a", "b", "n_a", "n_b", "common", "held"])
+
     kind = documents.schema[doc_id].dataType.simpleString()
     rows = documents.select(doc_id, F.col(text).cast("string"), F.xxhash64(doc_id).alias("hash"))
     sets = materialize(rows.mapInArrow(scan, f"node {kind}, grams array<bigint>").join(nodes, "node", "left_semi"))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("a_grams")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b"))
-    common = F.size(F.array_intersect("a_grams", "b_grams"))
-    return materialize(both.where((100 + percent) * common >= percent * (F.size("a_grams") + F.size("b_grams"))).select("a", "b"))
+    return materialize(both.select("a", "b", "a_grams", "b_grams").mapInArrow(
+        overlap, f"a {kind}, b {kind}, n_a bigint, n_b bigint, common bigint, held binary"))
+
+
+def _linked(compared: DataFrame, percent: int) -> DataFrame:
+    return compared.where((100 + percent) * F.col("common") >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _followers_apart(followers: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of one leader's followers in different components that may be similar enough.
+
+    Two followers have at most those n-grams in common that both share with the
+    leader, and the smaller number of those that they do not.
+    """
+    def multiply(block: pd.DataFrame) -> pd.DataFrame:
+        x, y = block[block["side"] == 0], block[block["side"] == 1]
+        if x.empty or y.empty:
+            return pd.DataFrame({"a": [], "b": []})
+        incidence = [np.unpackbits(np.stack([np.frombuffer(h, np.uint8) for h in side["held"]]), axis=1).astype(np.float32) for side in (x, y)]
+        extra = [(side["n_a"] - side["common"]).to_numpy() for side in (x, y)]
+        most = incidence[0] @ incidence[1].T + np.minimum(extra[0][:, None], extra[1])
+        enough = (100 + percent) * most >= percent * (x["n_a"].to_numpy()[:, None] + y["n_a"].to_numpy())
+        enough &= x["component"].to_numpy()[:, None] != y["component"].to_numpy()
+        i, j = np.nonzero(enough)
+        return pd.DataFrame({"a": x["a"].to_numpy()[i], "b": y["a"].to_numpy()[j]})
+
+    counts = followers.groupBy("leader").agg(F.count_if("apart").alias("n_apart"), F.count("*").alias("n_all")).where("n_apart > 0")
+    rows = followers.join(counts, "leader")
+    columns = ["leader", "i", "j", "a", "n_a", "common", "held", "component", "side"]
+
+    def blocks(count: str) -> Column:
+        return F.ceil(F.col(count) / BLOCK_ROWS)
+
+    own, other = F.pmod(F.xxhash64("a"), blocks("n_apart")), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks("n_all") - 1))
+    left = rows.where("apart").withColumn("i", own).withColumn("j", other).withColumn("side", F.lit(0)).select(columns)
+    own, other = F.pmod(F.xxhash64("a"), blocks("n_all")), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks("n_apart") - 1))
+    right = rows.withColumn("j", own).withColumn("i", other).withColumn("side", F.lit(1)).select(columns)
+    kind = followers.schema["a"].dataType.simpleString()
+    return left.unionByName(right).groupBy("leader", "i", "j").applyInPandas(multiply, f"a {kind}, b {kind}")
 
 
 def near_duplicates(documents: DataFrame, doc_id="doc_id", text="text", width=5, percent=80) -> DataFrame:
@@ -156,7 +227,7 @@ def near_duplicates(documents: DataFrame, doc_id="doc_id", text="text", width=5,
     Texts are linked when their n-gram sets share at least ``percent`` of their
     union. ``component_id`` is the smallest id that a chain of links reaches.
     """
-    signatures = materialize(_signatures(documents, doc_id, text, width, percent, _crowding(documents, text, width)))
+    signatures = materialize(_signatures(documents, doc_id, text, width, percent, _word_levels(documents, text)))
     classes = materialize(signatures.where("n > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix")))
 
@@ -166,17 +237,28 @@ def near_duplicates(documents: DataFrame, doc_id="doc_id", text="text", width=5,
 
     leaders = materialize(entries.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("leader")).select("gram", "leader.*"))
     met = entries.alias("x").join(leaders.alias("y"), "gram").where("x.node != y.node").where(_possible("x", "y", percent))
-    links = _links(documents, doc_id, text, width, percent, met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    compared = _compare(documents, doc_id, text, width, met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    links = _linked(compared, percent)
     groups = connected_components(links, "a", "b")
 
-    labelled = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = leaders.join(groups, "node", "left").select("gram", F.coalesce("component", "node").alias("main"))
-    labelled = materialize(labelled.join(main, "gram"))
-    apart = labelled.where("component != main")
-    met = (apart.alias("x").join(labelled.alias("y"), "gram")
-           .where("x.component != y.component and (y.component = y.main or x.node < y.node)").where(_possible("x", "y", percent)))
-    more = met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-    links = links.unionByName(_links(documents, doc_id, text, width, percent, more))
+    def component(df: DataFrame, node: str, name: str) -> DataFrame:
+        named = groups.select(F.col("node").alias(node), F.col("component").alias(name))
+        return df.join(named, node, "left").withColumn(name, F.coalesce(name, node))
+
+    crowded = compared.groupBy("b").count().where(F.col("count") >= CROWD).select("b")
+    followers = component(component(compared.join(crowded, "b"), "a", "component"), "b", "main").withColumnRenamed("b", "leader")
+    followers = materialize(followers.withColumn("apart", F.col("component") != F.col("main")))
+    dense = _followers_apart(followers, percent)
+
+    labelled = component(entries, "node", "component").join(
+        component(leaders.select("gram", F.col("node").alias("leader")), "leader", "main"), "gram")
+    follows = followers.select("leader", F.col("a").alias("node"), F.lit(True).alias("follows"))
+    labelled = materialize(labelled.join(follows, ["leader", "node"], "left").withColumn("follows", F.coalesce("follows", F.lit(False))))
+    sparse = (labelled.where("component != main").alias("x").join(labelled.alias("y"), "gram")
+              .where("x.component != y.component and (y.component = y.main or x.node < y.node) and not (x.follows and y.follows)")
+              .where(_possible("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    more = dense.unionByName(sparse).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = links.unionByName(_linked(_compare(documents, doc_id, text, width, more), percent))
     groups = connected_components(links, "a", "b")
 
     members = classes.select("set_key", "node").join(groups, "node", "left").select(
