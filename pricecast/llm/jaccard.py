@@ -40,7 +40,7 @@ from pricecast.session import materialize
 SLOT_BITS = 22
 LEVEL_BITS = 6
 #: Rows with one leader are compared by a dense product if there are at least so many.
-CROWD = 16
+CROWD = 4
 BLOCK_ROWS = 1024
 
 
@@ -122,7 +122,20 @@ def _signatures(documents: DataFrame, doc_id: str, text: str, width: int, percen
     return documents.select(doc_id, F.col(text).cast("string")).mapInArrow(scan, f"doc_id {kind}, n bigint, set_key binary, prefix array<bigint>")
 
 
-def _entries(classes: DataFrame, wanted: bytes | None = None) -> DataFrame:
+def _likely(rows: DataFrame, node: str, wanted: bytes) -> DataFrame:
+    """The rows whose node the bitmap lets through, moved nowhere."""
+    columns = rows.columns
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = w.open_filter(wanted)
+        for batch in batches:
+            kept = pa.array(np.flatnonzero(w.passes(marked, batch.column(batch.num_columns - 1).to_numpy())))
+            yield batch.take(kept).select(columns)
+
+    return rows.withColumn("node_hash", F.xxhash64(node)).mapInArrow(scan, rows.schema)
+
+
+def _entries(nodes: DataFrame, wanted: bytes) -> DataFrame:
     """The matrix entries of all prefixes: ``gram, node, n, place``, without grams that the bitmap rules out."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = w.open_filter(wanted)
@@ -138,8 +151,8 @@ def _entries(classes: DataFrame, wanted: bytes | None = None) -> DataFrame:
                 [pa.array(grams[kept]), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[kept])],
                 ["gram", "node", "n", "place"])
 
-    kind = classes.schema["node"].dataType.simpleString()
-    return classes.select("node", "n", "prefix").mapInArrow(scan, f"gram bigint, node {kind}, n bigint, place bigint")
+    kind = nodes.schema["node"].dataType.simpleString()
+    return nodes.select("node", "n", "prefix").mapInArrow(scan, f"gram bigint, node {kind}, n bigint, place bigint")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -155,13 +168,11 @@ def _compare(documents: DataFrame, doc_id: str, text: str, width: int, pairs: Da
     wanted = w.hash_filter(nodes, F.xxhash64("node"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = w.open_filter(wanted)
         for batch in batches:
-            kept = batch.take(pa.array(np.flatnonzero(w.passes(marked, batch.column(2).to_numpy()))))
-            sets = list(_sets(kept.column(1), width))
+            sets = list(_sets(batch.column(1), width))
             joined = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [kept.column(0), w.list_column(joined.view(np.int64), [len(x) for x in sets])], ["node", "grams"])
+                [batch.column(0), w.list_column(joined.view(np.int64), [len(x) for x in sets])], ["node", "grams"])
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,8 +187,8 @@ def _compare(documents: DataFrame, doc_id: str, text: str, width: int, pairs: Da
                  pa.array([np.packbits(x).tobytes() for x in held], pa.binary())], ["a", "b", "n_a", "n_b", "common", "held"])
 
     kind = documents.schema[doc_id].dataType.simpleString()
-    rows = documents.select(doc_id, F.col(text).cast("string"), F.xxhash64(doc_id).alias("hash"))
-    sets = materialize(rows.mapInArrow(scan, f"node {kind}, grams array<bigint>").join(nodes, "node", "left_semi"))
+    rows = _likely(documents.select(F.col(doc_id).alias("node"), F.col(text).cast("string").alias("text")), "node", wanted)
+    sets = materialize(rows.mapInArrow(scan, f"node {kind}, grams array<bigint>"))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("a_grams")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b"))
     return materialize(both.select("a", "b", "a_grams", "b_grams").mapInArrow(
@@ -228,12 +239,14 @@ def near_duplicates(documents: DataFrame, doc_id="doc_id", text="text", width=5,
     union. ``component_id`` is the smallest id that a chain of links reaches.
     """
     signatures = materialize(_signatures(documents, doc_id, text, width, percent, _word_levels(documents, text)))
-    classes = materialize(signatures.where("n > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix")))
+    classes = materialize(signatures.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")))
+    # A few other members of a class may slip through. They are near duplicates like any others.
+    nodes = signatures.where("n > 0").select(F.col("doc_id").alias("node"), "n", "prefix")
+    nodes = _likely(nodes, "node", w.hash_filter(classes, F.xxhash64("node")))
 
-    shared = classes.select(F.explode("prefix").alias("gram")).groupBy("gram").count().where("count > 1").select("gram")
+    shared = nodes.select(F.explode("prefix").alias("gram")).groupBy("gram").count().where("count > 1").select("gram")
     shared = materialize(shared)
-    entries = materialize(_entries(classes, w.hash_filter(shared, F.col("gram"))).join(shared, "gram", "left_semi"))
+    entries = materialize(_entries(nodes, w.hash_filter(shared, F.col("gram"))).join(shared, "gram", "left_semi"))
 
     leaders = materialize(entries.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("leader")).select("gram", "leader.*"))
     met = entries.alias("x").join(leaders.alias("y"), "gram").where("x.node != y.node").where(_possible("x", "y", percent))

@@ -4,7 +4,7 @@ Every source is a queue of tokens. Deficit round-robin serves the queues window
 by window: a source earns its share of each window as credit, spends whole
 tokens, and carries the fraction it could not spend into the next window. After
 ``r`` windows a source has therefore sent ``floor(r * share)`` tokens, so each
-window holds the target proportions to within one token per source, and a
+window holds the target proportions apart from a token or so per source, and a
 token's place in the output follows from its place in its queue alone. No step
 runs over the windows one after the other.
 
@@ -41,6 +41,9 @@ from pricecast.session import materialize
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+SLICE_TOKENS = 1 << 20
+
+
 class ByteTokenizer:
     """Encodes whole columns with a byte-level BPE vocabulary given as ranks, each distinct chunk once."""
 
@@ -121,6 +124,16 @@ class Mixture:
             done += length
 
 
+def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with a bounded number of tokens, but at least one row."""
+    ends, low = np.cumsum(batch.column(3).to_numpy()), 0
+    while low < len(batch):
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + SLICE_TOKENS, "right")))
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def pack(documents: DataFrame, ranks_file: str, special: Mapping[str, int], end: int, length=2048, window_sequences=32,
          weights: Mapping[str, float] | None = None, doc_id="doc_id", text="text", source="source") -> DataFrame:
     """One row per piece: ``doc_id, source, start, length, ids, doc_tokens, sequence_id, offset``.
@@ -134,10 +147,11 @@ def pack(documents: DataFrame, ranks_file: str, special: Mapping[str, int], end:
     totals = {r["source"]: r["n"] for r in counts.groupBy("source").agg(F.sum("n").alias("n")).collect()}
     mixture = Mixture(totals, weights, length * window_sequences)
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("part", "source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    # Stored, so that Spark knows the size and need not move the tokens if the offsets are few.
+    offsets = materialize(counts.select("part", "source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in _bounded(whole)):
             row, spans = [], []
             names, places, sizes = (batch.column(k).to_pylist() for k in (1, 2, 3))
             for k, (name, place, n) in enumerate(zip(names, places, sizes)):

@@ -33,7 +33,7 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Base64 of at least 40 digits, which may be wrapped into lines.
-_BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{16,}\r?\n)*[A-Za-z0-9+/_-]{4,}={0,2}")
+_BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{16,}\r?\n)*[A-Za-z0-9+/]+={0,2}")
 _HEX_KEY = re.compile(r"30[0-9A-Fa-f]{78,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*")
 _SSH_MAGIC = b"openssh-key-v1\0"
@@ -110,13 +110,15 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     at = 0
     while (at := min((k for k in (text.find("M", at), text.find("b3BlbnNzaC1rZXktdjEA", at)) if k >= 0), default=-1)) >= 0:
         # Base64 of a key starts with one of these; what stands before it must not be a digit of the same run.
-        match = _BASE64.match(text, at) if at == 0 or not (text[at - 1].isascii() and (text[at - 1].isalnum() or text[at - 1] in "+/_-")) else None
-        if match and match.end() - at >= 40:
-            data = _decode(match[0]) or b""
-            kind = "der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None
+        match = _BASE64.match(text, at) if at == 0 or not (text[at - 1].isascii() and (text[at - 1].isalnum() or text[at - 1] in "+/")) else None
+        # The line after an unpadded key may look like more of it.
+        for run in (match[0], match[0].rpartition("\n")[0].rstrip("\r")) if match else ():
+            data = _decode(run) if len(run) >= 40 else None
+            kind = data and ("der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None)
             if kind:
-                found.append((kind, at, match.end()))
-                at = match.end() - 1
+                found.append((kind, at, at + len(run)))
+                at += len(run) - 1
+                break
         at += 1
     for match in _HEX_KEY.finditer(text):
         if len(match[0]) % 2 == 0 and is_der_key(bytes.fromhex(match[0])):
