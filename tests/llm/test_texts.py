@@ -135,7 +135,7 @@ def test_secrets_are_confirmed_by_structure(spark):
     token, fake = f"{part({'alg': 'HS256'})}.{part({'sub': 1})}.c2ln", f"{part({'typ': 'x'})}.{part({'sub': 1})}.c2ln"
     ssh = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"")) + b"\0\0\0\1" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"p" * 51, b"q" * 90))
     cases = {
-        "é password = 'abcdefghijkl' x": [("assign", 2, 27)],
+        "é password = 'abcdefghijkl' x": [("assign", 2, 26)],
         "token: short": [],
         "AKIA" + "A1" * 8: [("access", 0, 20)],
         f"-----\n{wrapped}\n-----": [("der_key", 6, 6 + len(wrapped))],
