@@ -115,6 +115,20 @@ def _partial_sums(cols, label, weight, by, cx, cy):
     return run
 
 
+def moment_sums(df: DataFrame, cols: Sequence[str], label: str, by: Sequence[str]) -> DataFrame:
+    """Per group, the sums that ``group_moments`` turns into moments; the columns should be centred."""
+    cols, by = list(cols), list(by)
+    keys = "".join(f", `{b}` {df.schema[b].dataType.simpleString()}" for b in by)
+    sums = _partial_sums(cols, label, None, by, np.zeros(len(cols)), 0.0)
+    partial = df.select(*by, *cols, label).mapInPandas(sums, f"i int, v double{keys}")
+    return partial.groupBy(*by, "i").agg(F.sum("v").alias("v"))
+
+
+def group_moments(sums: pd.DataFrame, d: int) -> Moments:
+    """The moments of one group from its rows of ``moment_sums``."""
+    return _sums_to_moments(dict(zip(sums["i"], sums["v"])), d, np.zeros(d), 0.0)
+
+
 def moments(
     df: DataFrame,
     cols: Sequence[str],

@@ -183,22 +183,18 @@ def regression_metrics(
 
 
 def order_statistics(
-    df: DataFrame, col: str, ranks: Sequence[int], max_collect: int = 200_000, splits: int = 1024
+    df: DataFrame, col: str, ranks: Sequence[int], read_rows: int = 10_000, splits: int = 1024
 ) -> dict[int, float]:
     """Exact order statistics (0-based ranks) of the non-NULL values of ``col``.
 
     Narrow each rank's value range by exact bucket counts until at most
-    ``max_collect`` rows remain in it, then read those few values. Bucket
+    ``read_rows`` rows remain in it, then read those few values. Bucket
     bounds come from approximate quantiles; each round cuts the range about
     ``splits``-fold, so even huge tables need only a few passes and no task or
-    driver ever holds more than ``max_collect`` values.
+    driver ever holds more than ``read_rows`` values.
     """
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    values = materialize(df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v")))
     out: dict[int, float] = {}
-    total = values.count()
-    if total <= max_collect:
-        got = sorted(r["v"] for r in values.collect())
-        return {int(r): float(got[int(r)]) for r in ranks}
     for rank in sorted(set(int(r) for r in ranks)):
         lo, hi, below = None, None, 0
         while True:
@@ -211,14 +207,15 @@ def order_statistics(
             if stats["a"] == stats["b"]:
                 out[rank] = float(stats["a"])
                 break
-            if stats["n"] <= max_collect:
+            if stats["n"] <= read_rows:
                 got = sorted(r["v"] for r in window.collect())
                 out[rank] = float(got[rank - below])
                 break
             probs = [i / splits for i in range(1, splits)]
             points = window.agg(F.percentile_approx("v", probs, 10 * splits).alias("q")).first()["q"]
             cuts = sorted(set(float(p) for p in points if stats["a"] < p <= stats["b"]))
-            bounds = [-math.inf, *cuts, math.inf]
+            # With nearly all values equal to the smallest, set those apart.
+            bounds = [-math.inf, *(cuts or [math.nextafter(stats["a"], math.inf)]), math.inf]
             bucketed = Bucketizer(splits=bounds, inputCol="v", outputCol="k").transform(window)
             counts = sorted(
                 (int(r["k"]), int(r["c"])) for r in bucketed.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()

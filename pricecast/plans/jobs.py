@@ -24,7 +24,7 @@ from pricecast.operators.prepare import LABEL, StandardScale, kfold_assign, trai
 from pricecast.operators.requests import price_history
 from pricecast.operators.topk import head, tail
 from pricecast.operators.validate import classify_bars, split_valid
-from pricecast.session import materialize, tables_root
+from pricecast.session import materialize, source_key, tables_root
 from pricecast.sources.bars import ingest_bars, read_table
 from pricecast.sources.tables import VersionedTable
 
@@ -71,8 +71,8 @@ def ingest_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_bar_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the folder's raw bars into the stored history and return it."""
-    table = VersionedTable(spark, _out(spark, "bar_history"))
+    """Upsert the folder's raw bars into the history kept for that folder, and return it."""
+    table = VersionedTable(spark, _out(spark, f"bar_history-{source_key(data_dir)}"))
     version = upsert_history(table, raw_bars(spark, data_dir))
     return table.read(version)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from pricecast import BAR_KEY, FEATURES, SERIES_KEYS
 from pricecast.models.bayes import BayesianLinearRegressor
 from pricecast.models.glm import TweedieRegressor
 from pricecast.models.linear import LinearRegressor, linear_solution
-from pricecast.models.moments import moments
+from pricecast.models.moments import group_moments, moment_sums
 from pricecast.models.neighbors import nearest_neighbours, neighbour_prediction
 from pricecast.models.pipeline import model_pipeline
 from pricecast.models.trees import TreeEnsembleRegressor
@@ -73,26 +74,31 @@ def elastic_net_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_series_least_squares(table: DataFrame, inputs: Sequence[str] = FEATURES, keys=SERIES_KEYS) -> DataFrame:
     """One least-squares model per series on its own standardized training rows.
 
-    Per-series moments come from one grouped aggregation; the small per-series
-    solutions form a coefficient table that is joined to the test rows.
+    Every series is centred on its own means first, so that low-priced series
+    keep their digits. The sums of products are added per series, and each
+    series' small system is solved where its sums are.
     """
-    spark = table.sparkSession
-    keys = list(keys)
-    inputs = list(inputs)
-    per_series = moments(train_rows(table), inputs, LABEL, by=keys)
-    rows = []
-    for key, m in per_series.items():
-        scaled, means, sds = m.standardized()
+    keys, inputs = list(keys), list(inputs)
+    train = train_rows(table)
+    means = train.groupBy(*keys).agg(*[F.avg(c).alias(f"_mean_{c}") for c in inputs], F.avg(LABEL).alias("_mean_label"))
+
+    def centred(c: str):
+        return (F.col(c) - F.col(f"_mean_{c}")).alias(c)
+
+    rows = train.join(means, keys).select(*keys, *map(centred, inputs), (F.col(LABEL) - F.col("_mean_label")).alias(LABEL))
+
+    def solve(key: tuple, sums: pd.DataFrame) -> pd.DataFrame:
+        scaled, shifts, sds = group_moments(sums, len(inputs)).standardized()
         b, intercept = linear_solution(scaled, True, False, 0.0, 0.5)
-        rows.append((*key, float(intercept), [float(v) for v in means], [float(v) for v in sds], [float(v) for v in b]))
-    key_schema = ", ".join(f"`{k}` {table.schema[k].dataType.simpleString()}" for k in keys)
-    coef = spark.createDataFrame(
-        rows, f"{key_schema}, _b0 double, _m array<double>, _s array<double>, _b array<double>"
-    )
-    pred = F.col("_b0")
+        slopes = np.asarray(b) / sds
+        return pd.DataFrame([(*key, float(intercept - slopes @ shifts), slopes.tolist())], columns=[*keys, "_b0", "_b"])
+
+    kinds = ", ".join(f"`{k}` {table.schema[k].dataType.simpleString()}" for k in keys)
+    solved = moment_sums(rows, inputs, LABEL, keys).groupBy(*keys).applyInPandas(solve, f"{kinds}, _b0 double, _b array<double>")
+    pred = F.col("_mean_label") + F.col("_b0")
     for i, c in enumerate(inputs):
-        pred = pred + F.col("_b")[i] * (F.col(c) - F.col("_m")[i]) / F.col("_s")[i]
-    scored = test_rows(table).join(coef, keys, "left")
+        pred = pred + F.col("_b")[i] * centred(c)
+    scored = test_rows(table).join(means.join(solved, keys), keys, "left")
     return scored.select(*BAR_KEY, LABEL, pred.alias(PREDICTION))
 
 

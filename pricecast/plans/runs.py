@@ -76,7 +76,8 @@ class ModelRegistry:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self, name: str) -> list[int]:
+    def versions(self, name: str, complete: bool = True) -> list[int]:
+        """Saved versions, ascending; with ``complete=False`` also those of stopped saves."""
         fs, base, jvm = _fs(self.spark, f"{self.root}/{name}")
         if not fs.exists(base):
             return []
@@ -85,7 +86,7 @@ class ModelRegistry:
             entry = status.getPath().getName()
             if entry.startswith("version-"):
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "signature/_SUCCESS")
-                if fs.exists(marker):
+                if not complete or fs.exists(marker):
                     found.append(int(entry[len("version-"):]))
         return sorted(found)
 
@@ -96,7 +97,7 @@ class ModelRegistry:
                  example: DataFrame) -> tuple[int, str]:
         """Save ``model`` as the next version of ``name`` with its signature and
         a five-row input example; return (version, folder)."""
-        version = (self.versions(name) or [0])[-1] + 1
+        version = max(self.versions(name, complete=False), default=0) + 1
         folder = self.path(name, version)
         model.write().save(f"{folder}/model")
         example.select(*inputs).limit(5).coalesce(1).write.mode("overwrite").parquet(f"{folder}/input_example")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -38,15 +39,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def tables_root(spark: SparkSession) -> str:
     """Root folder for the tables that jobs write when no path is given.
 
-    ``pricecast.tables.dir`` wins when set; otherwise a folder under the
+    ``spark.pricecast.tables.dir`` wins when set; otherwise a folder under the
     shared checkpoint folder is used.
     """
-    configured = spark.conf.get("pricecast.tables.dir", None)
+    configured = spark.conf.get("spark.pricecast.tables.dir", None)
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_root(spark).rstrip('/')}/pricecast-tables"
 
 
+def source_key(source_dir: str) -> str:
+    """A short name for a source folder, for tables that are kept per source."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def materialize(df):
     """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
 

@@ -41,8 +41,8 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(conf), path, jvm
 
-    def versions(self) -> list[int]:
-        """Committed snapshot numbers, ascending."""
+    def versions(self, committed: bool = True) -> list[int]:
+        """Snapshot numbers, ascending; with ``committed=False`` also those of stopped writes."""
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return []
@@ -51,7 +51,7 @@ class VersionedTable:
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(VERSION_PREFIX):
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
+                if not committed or fs.exists(marker):
                     found.append(int(name[len(VERSION_PREFIX):]))
         return sorted(found)
 
@@ -72,10 +72,11 @@ class VersionedTable:
     def write(self, df: DataFrame, partition_by=None) -> int:
         """Commit ``df`` as the next snapshot and return its number.
 
-        The write uses error-if-exists mode, so two writers can never both
-        claim the same number.
+        The number follows every existing folder, so what a stopped write left
+        behind is passed over. The write uses error-if-exists mode, so two
+        writers can never both claim the same number.
         """
-        version = (self.latest() or 0) + 1
+        version = max(self.versions(committed=False), default=0) + 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

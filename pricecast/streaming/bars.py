@@ -39,7 +39,7 @@ from pricecast.functions.columns import instant
 from pricecast.operators.features import PARTIAL_START, WINDOWS, features_partial
 from pricecast.operators.history import latest_fetch
 from pricecast.operators.ordered import BUCKET, RN, number_rows
-from pricecast.session import materialize, tables_root
+from pricecast.session import materialize, source_key, tables_root
 from pricecast.sources.bars import PRICE_BARS_SCHEMA, ingest_bars
 from pricecast.sources.tables import VersionedTable
 
@@ -61,17 +61,19 @@ class BarStreamState:
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str) -> "BarStreamState":
         """State under the tables root, one folder per source folder and job name."""
-        digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-        return cls(spark, f"{tables_root(spark)}/streams/{name}-{digest}")
+        return cls(spark, f"{tables_root(spark)}/streams/{name}-{source_key(source_dir)}")
 
 
 def bar_file_stream(spark: SparkSession, source_dir: str, files: str = BAR_FILES,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw bar rows of the Parquet files in ``source_dir`` matching ``files``, as a stream."""
-    reader = spark.readStream.schema(PRICE_BARS_SCHEMA).option("pathGlobFilter", files)
+    """Raw bar rows of the Parquet tables in ``source_dir`` matching ``files``, as a stream.
+
+    A table is a single file or a folder of part files.
+    """
+    reader = spark.readStream.schema(PRICE_BARS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{files}")
 
 
 def earliest_changes(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col: str = TIME_COL) -> DataFrame:

@@ -24,7 +24,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.checkpoint.dir", checkpoints)
-        .config("pricecast.tables.dir", tempfile.mkdtemp(prefix="run-"))
+        .config("spark.pricecast.tables.dir", tempfile.mkdtemp(prefix="run-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
