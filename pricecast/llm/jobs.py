@@ -43,9 +43,8 @@ def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences of 2,048 tokens in which sources keep their shares."""
-    packed = packing.pack(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"), END_OF_TEXT, DOCUMENT_END)
-    return packing.with_checksum(packed).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
+    packed = packing.pack(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"), END_OF_TEXT, DOCUMENT_END, with_ids=False)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
 
 
 def held_out(doc_id: str) -> Column:

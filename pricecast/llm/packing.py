@@ -124,6 +124,12 @@ class Mixture:
             done += length
 
 
+def _checksums(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The CRC-32 of each piece's ids as little-endian 32-bit numbers."""
+    blob, ends = memoryview(ids.astype("<u4").tobytes()), np.cumsum(lengths) * 4
+    return pa.array([zlib.crc32(blob[b - 4 * n:b]) for b, n in zip(ends.tolist(), lengths.tolist())], pa.int64())
+
+
 def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with a bounded number of tokens, but at least one row."""
     ends, low = np.cumsum(batch.column(3).to_numpy()), 0
@@ -135,8 +141,10 @@ def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def pack(documents: DataFrame, ranks_file: str, special: Mapping[str, int], end: int, length=2048, window_sequences=32,
-         weights: Mapping[str, float] | None = None, doc_id="doc_id", text="text", source="source") -> DataFrame:
-    """One row per piece: ``doc_id, source, start, length, ids, doc_tokens, sequence_id, offset``.
+         weights: Mapping[str, float] | None = None, doc_id="doc_id", text="text", source="source", with_ids=True) -> DataFrame:
+    """One row per piece: ``doc_id, source, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids``.
+
+    The layout can be had alone, without ``ids``; the checksums tell the pieces then.
 
     A window is ``window_sequences`` sequences of ``length`` tokens. ``weights``
     gives each source's share; by default that is its share of all tokens. One
@@ -168,26 +176,14 @@ def pack(documents: DataFrame, ranks_file: str, special: Mapping[str, int], end:
             begins = ids.offsets.to_numpy()[rows] - ids.offsets[0].as_py() + first
             sums = np.cumsum(fits) - fits
             cut = ids.flatten().to_numpy()[np.repeat(begins - sums, fits) + np.arange(fits.sum())]
-            taken = batch.take(pa.array(rows))
+            taken = batch.select([0, 1, 2, 3]).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
-                [taken.column(0), taken.column(1), pa.array(first), pa.array(fits), w.list_column(cut, fits, pa.int32()), taken.column(3),
-                 pa.array(sequence), pa.array(offset)], ["doc_id", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+                [taken.column(0), taken.column(1), pa.array(first), pa.array(fits), _checksums(cut, fits), taken.column(3), pa.array(sequence),
+                 pa.array(offset), *([w.list_column(cut, fits, pa.int32())] if with_ids else [])], columns)
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
+    fields = [f"doc_id {kind}", "source string", *(f"{c} bigint" for c in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")),
+              *(["ids array<int>"] if with_ids else [])]
+    columns = [f.split()[0] for f in fields]
     placed = tokens.join(offsets, ["part", "source"]).select("doc_id", "source", F.col("queued") + F.col("base"), "n", "ids")
-    return placed.mapInArrow(lay_out, f"doc_id {kind}, source string, start bigint, length bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint")
-
-
-def with_checksum(pieces: DataFrame) -> DataFrame:
-    """``ids_crc32`` instead of the ids: the CRC-32 of each piece's ids as little-endian 32-bit numbers."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("ids")
-            ids = batch.column(at)
-            bounds = (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * 4
-            blob = memoryview(np.ascontiguousarray(ids.flatten().to_numpy(), "<i4").tobytes())
-            sums = [zlib.crc32(blob[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-            yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64()))
-
-    fields = ", ".join(f"{'ids_crc32 bigint' if f.name == 'ids' else f'{f.name} {f.dataType.simpleString()}'}" for f in pieces.schema)
-    return pieces.mapInArrow(scan, fields)
+    return placed.mapInArrow(lay_out, ", ".join(fields))
