@@ -122,24 +122,27 @@ def _signatures(documents: DataFrame, doc_id: str, text: str, width: int, percen
     return documents.select(doc_id, F.col(text).cast("string")).mapInArrow(scan, f"doc_id {kind}, n bigint, set_key binary, prefix array<bigint>")
 
 
-def _likely(rows: DataFrame, node: str, wanted: bytes) -> DataFrame:
-    """The rows whose node the bitmap lets through, moved nowhere."""
-    columns = rows.columns
+def _likely(batches: Iterator[pa.RecordBatch], wanted: bytes) -> Iterator[pa.RecordBatch]:
+    """The rows whose last column, a hash of the node, the bitmap lets through."""
+    marked = w.open_filter(wanted)
+    for batch in batches:
+        yield batch.take(pa.array(np.flatnonzero(w.passes(marked, batch.column(batch.num_columns - 1).to_numpy()))))
 
+
+def _prefix_grams(nodes: DataFrame, classes: bytes) -> DataFrame:
+    """Every n-gram of every prefix."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = w.open_filter(wanted)
-        for batch in batches:
-            kept = pa.array(np.flatnonzero(w.passes(marked, batch.column(batch.num_columns - 1).to_numpy())))
-            yield batch.take(kept).select(columns)
+        for batch in _likely(batches, classes):
+            yield pa.RecordBatch.from_arrays([batch.column(0).flatten()], ["gram"])
 
-    return rows.withColumn("node_hash", F.xxhash64(node)).mapInArrow(scan, rows.schema)
+    return nodes.select("prefix", F.xxhash64("node")).mapInArrow(scan, "gram bigint")
 
 
-def _entries(nodes: DataFrame, wanted: bytes) -> DataFrame:
+def _entries(nodes: DataFrame, classes: bytes, wanted: bytes) -> DataFrame:
     """The matrix entries of all prefixes: ``gram, node, n, place``, without grams that the bitmap rules out."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = w.open_filter(wanted)
-        for batch in batches:
+        for batch in _likely(batches, classes):
             prefix = batch.column(2)
             grams = prefix.flatten().to_numpy(zero_copy_only=False)
             lengths = np.diff(prefix.offsets.to_numpy())
@@ -152,7 +155,7 @@ def _entries(nodes: DataFrame, wanted: bytes) -> DataFrame:
                 ["gram", "node", "n", "place"])
 
     kind = nodes.schema["node"].dataType.simpleString()
-    return nodes.select("node", "n", "prefix").mapInArrow(scan, f"gram bigint, node {kind}, n bigint, place bigint")
+    return nodes.select("node", "n", "prefix", F.xxhash64("node")).mapInArrow(scan, f"gram bigint, node {kind}, n bigint, place bigint")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -168,7 +171,7 @@ def _compare(documents: DataFrame, doc_id: str, text: str, width: int, pairs: Da
     wanted = w.hash_filter(nodes, F.xxhash64("node"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _likely(batches, wanted):
             sets = list(_sets(batch.column(1), width))
             joined = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -187,7 +190,7 @@ def _compare(documents: DataFrame, doc_id: str, text: str, width: int, pairs: Da
                  pa.array([np.packbits(x).tobytes() for x in held], pa.binary())], ["a", "b", "n_a", "n_b", "common", "held"])
 
     kind = documents.schema[doc_id].dataType.simpleString()
-    rows = _likely(documents.select(F.col(doc_id).alias("node"), F.col(text).cast("string").alias("text")), "node", wanted)
+    rows = documents.select(doc_id, F.col(text).cast("string"), F.xxhash64(doc_id))
     sets = materialize(rows.mapInArrow(scan, f"node {kind}, grams array<bigint>"))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("a_grams")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b"))
@@ -242,11 +245,11 @@ def near_duplicates(documents: DataFrame, doc_id="doc_id", text="text", width=5,
     classes = materialize(signatures.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")))
     # A few other members of a class may slip through. They are near duplicates like any others.
     nodes = signatures.where("n > 0").select(F.col("doc_id").alias("node"), "n", "prefix")
-    nodes = _likely(nodes, "node", w.hash_filter(classes, F.xxhash64("node")))
+    firsts = w.hash_filter(classes, F.xxhash64("node"))
 
-    shared = nodes.select(F.explode("prefix").alias("gram")).groupBy("gram").count().where("count > 1").select("gram")
+    shared = _prefix_grams(nodes, firsts).groupBy("gram").count().where("count > 1").select("gram")
     shared = materialize(shared)
-    entries = materialize(_entries(nodes, w.hash_filter(shared, F.col("gram"))).join(shared, "gram", "left_semi"))
+    entries = materialize(_entries(nodes, firsts, w.hash_filter(shared, F.col("gram"))).join(shared, "gram", "left_semi"))
 
     leaders = materialize(entries.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("leader")).select("gram", "leader.*"))
     met = entries.alias("x").join(leaders.alias("y"), "gram").where("x.node != y.node").where(_possible("x", "y", percent))
