@@ -32,7 +32,10 @@ def slices(batch: pa.RecordBatch, text_column: int) -> Iterator[pa.RecordBatch]:
 
 def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(data == 32)
-    before = lambda k: data[np.maximum(starts - k, 0)]
+
+    def before(k: int) -> np.ndarray:
+        return data[np.maximum(starts - k, 0)]
+
     last = before(1)
     blank = (last == 32) | ((last >= 9) & (last <= 13)) | ((last >= 28) & (last <= 31))
     # White space beyond ASCII starts with these bytes in UTF-8, as does the visible space sign.

@@ -131,7 +131,10 @@ def test_secrets_are_confirmed_by_structure(spark):
     # All credentials here are made up for the test; none opens anything.
     key = der(0x30, der(2, b"\0"), *(der(2, bytes(range(1, 60))) for _ in range(8)))
     wrapped = "\n".join(base64.b64encode(key).decode()[k:k + 64] for k in range(0, len(key) * 4 // 3 + 3, 64))
-    part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
+
+    def part(x):
+        return base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
+
     token, fake = f"{part({'alg': 'HS256'})}.{part({'sub': 1})}.c2ln", f"{part({'typ': 'x'})}.{part({'sub': 1})}.c2ln"
     ssh = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"")) + b"\0\0\0\1" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"p" * 51, b"q" * 90))
     cases = {
