@@ -48,8 +48,20 @@ def training_set(
     is not kept. ``split`` marks each series' last ``ceil(test_size * n)``
     labelled rows as 'test'.
     """
+    table = features_partial(history, keys=list(keys), time_col=time_col, keep_order=True, **feature_options)
+    return label_features(table, features, test_size, keys, time_col, keep_order)
+
+
+def label_features(
+    table: DataFrame,
+    features: Sequence[str] = FEATURES,
+    test_size: float = TEST_SIZE,
+    keys: Sequence[str] = SERIES_KEYS,
+    time_col: str = TIME_COL,
+    keep_order: bool = False,
+) -> DataFrame:
+    """``training_set`` from a feature table that kept its row order."""
     keys = list(keys)
-    table = features_partial(history, keys=keys, time_col=time_col, keep_order=True, **feature_options)
     labelled = next_value(table, keys, "close", LABEL).where(F.col(LABEL).isNotNull())
     split = chronological_split(labelled, keys, test_size)
     columns = [*keys, time_col, *features, LABEL, SPLIT]

@@ -11,10 +11,10 @@ from pricecast.models.linear import LinearRegressor
 from pricecast.models.neighbors import NeighbourRegressor
 from pricecast.models.pipeline import model_pipeline
 from pricecast.operators import features as feat
-from pricecast.operators.prepare import LABEL
+from pricecast.operators.prepare import LABEL, label_features
 from pricecast.operators.topk import tail
 from pricecast.plans import tuning
-from pricecast.plans.jobs import PRICE_VALUES, history
+from pricecast.plans.jobs import window_history
 from pricecast.plans.modeling import PREDICTION, fit_predict, knn_predict, model_inputs, test_rows, train_rows
 from pricecast.plans.runs import ModelRegistry, record_run, run_row
 from pricecast.session import materialize, tables_root
@@ -69,11 +69,8 @@ def save_and_reload_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_latest_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each series' next close from its latest feature row with a saved,
     reloaded least-squares model; the forecasts are written as a table."""
-    h = history(spark, data_dir, PRICE_VALUES)
-    table = materialize(feat.features_partial(h))
-    from pricecast.operators.prepare import training_set
-
-    labelled = materialize(training_set(h))
+    table = materialize(feat.features_partial(window_history(spark, data_dir), keep_order=True))
+    labelled = materialize(label_features(table))
     fitted = model_pipeline(LinearRegressor(fitIntercept=True), FEATURES).fit(train_rows(labelled))
     registry = _registry(spark)
     version, _ = registry.register("linear_regression", fitted, list(FEATURES), PREDICTION, train_rows(labelled))
@@ -98,7 +95,7 @@ def _bayesian_run(spark: SparkSession, data_dir: str, name: str, per_term: bool)
     table = model_inputs(spark, data_dir)
     fitted, scored = fit_predict(table, BayesianLinearRegressor(perTerm=per_term), degree=2, extra=["prediction_std"])
     scored = materialize(scored)
-    scored.write.mode("overwrite").parquet(f"{tables_root(spark)}/predictions/{name}")
+    VersionedTable(spark, f"{tables_root(spark)}/predictions/{name}").write(scored)
     row = run_row(spark, tuning.EXPERIMENT, name, {"degree": 2}, scored, TEST_SIZE, f"{name} model for price prediction")
     record_run(_runs_path(spark), row)
     _registry(spark).register(name, fitted, list(FEATURES), PREDICTION, train_rows(table))

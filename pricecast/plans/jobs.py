@@ -8,7 +8,6 @@ meant to persist under the session's tables folder (see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,14 +111,10 @@ def quarantine_invalid_bars_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Write valid raw rows to a clean table and invalid ones, with a reason, to
     a quarantine table; return the quarantined rows."""
     classified = classify_bars(raw_bars(spark, data_dir), read_table(spark, data_dir, "instruments"))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, quarantined = split_valid(classified)
-        _write_and_read(spark, clean, "bars_clean")
-        stored = _write_and_read(spark, quarantined, "bars_quarantine")
-    finally:
-        classified.unpersist()
-    return stored
+    clean, quarantined = split_valid(classified)
+    # Two filtered scans cost less than keeping the whole classified table.
+    _write_and_read(spark, clean, "bars_clean")
+    return _write_and_read(spark, quarantined, "bars_quarantine")
 
 
 def head_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,5 +193,7 @@ def write_features_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame
     table = feat.features_partial(window_history(spark, data_dir))
     day = utc_date("bar_time")
     dated = table.withColumn("year", F.year(day).cast("int")).withColumn("month", F.month(day).cast("int"))
+    # A month's rows meet in few tasks, so they fill few files; adaptive execution splits the large months.
+    dated = dated.hint("rebalance", F.col("year"), F.col("month"))
     back = _write_and_read(spark, dated, "features_by_month", ["year", "month"])
     return back.select(*table.columns, F.col("year").cast("int"), F.col("month").cast("int"))

@@ -100,7 +100,7 @@ class ModelRegistry:
         version = max(self.versions(name, complete=False), default=0) + 1
         folder = self.path(name, version)
         model.write().save(f"{folder}/model")
-        example.select(*inputs).limit(5).coalesce(1).write.mode("overwrite").parquet(f"{folder}/input_example")
+        example.select(*inputs).limit(5).coalesce(1).write.parquet(f"{folder}/input_example")
         types = dict(example.dtypes)
         signature = {
             "name": name,

@@ -20,8 +20,8 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by=None) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing earlier output."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, which must not exist yet."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
