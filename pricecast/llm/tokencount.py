@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm import chunks
-from pricecast.llm import words as w
 
 SPACE = "▁"
 NO_TOKEN = -1
