@@ -18,13 +18,9 @@ LEAST_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, and those whose language cannot be told."""
+    """Drop documents without any letter, and those whose language cannot be told; without labels, all stay."""
     model = language.fit_languages(docs, language.read_pieces(jobs.vocabulary("piece_bpe_32k.model")))
-    found = language.identify_language(docs, model)
-    if not model.languages:
-        return docs
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return language.keep_identified(docs, model, LEAST_SCORE) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm import chunks
@@ -161,25 +161,54 @@ def fit_languages(labelled: DataFrame, pieces: list[bytes], doc_id="doc_id", tex
     return LanguageModel(pieces, [r["lang"] for r in fitted], np.array([r["theta"] for r in fitted]).T.reshape(len(pieces), -1))
 
 
+def _predictions(batches: Iterator[pa.RecordBatch], model: LanguageModel, at: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with each text's language (its place in the model, or one past the last) and score.
+
+    Column ``at`` holds the lower-cased texts, and the next one whether they have letters.
+    """
+    lattice = Lattice(model.pieces)
+    table = chunks.ChunkTable(lambda new: lattice.log_probability(new, model.theta))
+    for batch in batches:
+        for part in chunks.slices(batch, at):
+            logs, codes, bounds = table.look_up(part.column(at))
+            text_of = np.repeat(np.arange(len(part)), np.diff(bounds))
+            total = np.stack([np.bincount(text_of, logs[codes, k], len(part)) for k in range(logs.shape[1])], axis=1)
+            score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            letters = part.column(at + 1).to_numpy(zero_copy_only=False)
+            yield part, np.where(letters, total.argmax(axis=1), len(model.languages)), np.where(letters, score, 0.0)
+
+
+def _read_texts(text: str) -> list[Column]:
+    return [F.lower(text), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))]
+
+
 def identify_language(documents: DataFrame, model: LanguageModel, doc_id="doc_id", text="text") -> DataFrame:
     """One row per text: ``doc_id, lang_pred, score``; the score is the language's posterior probability."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, names = Lattice(model.pieces), pa.array([*model.languages, UNKNOWN])
-        table = chunks.ChunkTable(lambda new: lattice.log_probability(new, model.theta))
-        for batch in batches:
-            for part in chunks.slices(batch, 1):
-                logs, codes, bounds = table.look_up(part.column(1))
-                text_of = np.repeat(np.arange(len(part)), np.diff(bounds))
-                total = np.stack([np.bincount(text_of, logs[codes, k], len(part)) for k in range(logs.shape[1])], axis=1)
-                best = total.argmax(axis=1)
-                score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-                letters = part.column(2).to_numpy(zero_copy_only=False)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), names.take(pa.array(np.where(letters, best, len(model.languages)))), pa.array(np.where(letters, score, 0.0))],
-                    ["doc_id", "lang_pred", "score"])
+        names = pa.array([*model.languages, UNKNOWN])
+        for part, best, score in _predictions(batches, model, 1):
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), names.take(pa.array(best)), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     kind = documents.schema[doc_id].dataType.simpleString()
     if not model.languages:
         return documents.select(F.col(doc_id).alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    rows = documents.select(doc_id, F.lower(text), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
-    return rows.mapInArrow(scan, f"doc_id {kind}, lang_pred string, score double")
+    return documents.select(doc_id, *_read_texts(text)).mapInArrow(scan, f"doc_id {kind}, lang_pred string, score double")
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float, text="text") -> DataFrame:
+    """The documents whose language is told with at least ``least_score``, with all their columns.
+
+    Each text is judged where it is read, so no text is shuffled. A model without languages keeps none.
+    """
+    width = len(documents.columns)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, best, score in _predictions(batches, model, width):
+            kept = (best < len(model.languages)) & (score >= least_score)
+            yield part.select(list(range(width))).filter(pa.array(kept))
+
+    if not model.languages:
+        return documents.limit(0)
+    numbered = documents.toDF(*[f"c{i}" for i in range(width)])  # no added column can clash with these
+    return numbered.select("*", *_read_texts(f"c{documents.columns.index(text)}")).mapInArrow(scan, documents.schema)

@@ -84,6 +84,13 @@ def test_languages_are_told_apart(spark):
     assert sum(held_out) / len(held_out) >= 0.98
     assert [found[i]["lang_pred"] for i in (900, 901, 902)] == ["und", "und", "aa"]
     assert all(0 <= r["score"] <= 1 for r in found.values())
+    wide = df.withColumn("score", F.lit("mine")).withColumn("lower(text)", F.lit(1))
+    kept = language.keep_identified(wide, model, 0.9)
+    assert kept.columns == wide.columns
+    rows_in = {r["doc_id"]: r for r in wide.collect()}
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if r["lang_pred"] != "und" and r["score"] >= 0.9}
+    assert all(r == rows_in[r["doc_id"]] for r in kept.collect())
+
     unlabelled = language.fit_languages(df.limit(0), pieces)
     assert {r["lang_pred"] for r in language.identify_language(df, unlabelled).collect()} == {"und"}
 
