@@ -30,6 +30,8 @@ from pricecast.llm import chunks
 UNKNOWN = "und"
 LONGEST = 32
 PIECE_BYTES = 8
+#: Words whose forward sums are held at the same time.
+WORDS_AT_ONCE = 1 << 13
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.arange(256)
 _KEPT = ((_CODES >= 97) & (_CODES <= 122)) | (_CODES >= 128)
@@ -102,11 +104,14 @@ class Lattice:
             return out
         order = np.argsort(-sizes, kind="stable")
         starts, sizes, owner = starts[order], sizes[order], owner[order]
-        forward = np.zeros((int(sizes[0]) + 1, len(starts), theta.shape[1]))
-        forward[0] = 1
-        for end, length, on, piece in self.spans(data, starts, sizes):
-            forward[end, on] += forward[end - length, on] * theta[piece]
-        logs = np.log(forward[sizes, np.arange(len(starts))])
+        logs = np.empty((len(starts), theta.shape[1]))
+        for low in range(0, len(starts), WORDS_AT_ONCE):
+            begins, ends = starts[low:low + WORDS_AT_ONCE], sizes[low:low + WORDS_AT_ONCE]
+            forward = np.zeros((int(ends[0]) + 1, len(begins), theta.shape[1]))
+            forward[0] = 1
+            for end, length, on, piece in self.spans(data, begins, ends):
+                forward[end, on] += forward[end - length, on] * theta[piece]
+            logs[low:low + len(begins)] = np.log(forward[ends, np.arange(len(begins))])
         for k in range(theta.shape[1]):
             out[:, k] = np.bincount(owner, logs[:, k], len(found))
         return out
