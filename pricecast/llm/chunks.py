@@ -47,22 +47,24 @@ def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class ChunkTable:
     """Remembers a row of numbers for every distinct chunk.
 
-    ``compute`` takes a list of chunks as bytes and returns one row for each.
     The table starts afresh when it holds ``REMEMBERED`` chunks.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], np.ndarray]):
-        self.compute = compute
+    def __init__(self):
         self.keys = np.zeros(0, np.uint64)
         self.rows: np.ndarray | None = None
 
-    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows of the distinct chunks, each chunk's index among them, and where each text's chunks start."""
+    def look_up(self, texts: pa.Array, compute: Callable[[list[bytes]], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of the distinct chunks, each chunk's index among them, and where each text's chunks start.
+
+        ``compute`` takes a list of new chunks as bytes and returns one row for each. The table does not
+        keep it, so that an owner's method can be given and the owner's memory is free once its task ends.
+        """
         data, offsets = w.utf8(texts)
         starts = _chunk_starts(data, offsets)
         bounds = np.searchsorted(starts, offsets)
         if not len(starts):
-            return self.compute([]), np.zeros(0, np.int64), bounds
+            return compute([]), np.zeros(0, np.int64), bounds
         ends = np.append(starts[1:], len(data))
         hashes, low = [], 0
         while low < len(starts):
@@ -82,7 +84,7 @@ class ChunkTable:
         new = np.flatnonzero(~known)
         if len(new):
             blob = data.tobytes()
-            rows = self.compute([blob[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            rows = compute([blob[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
             keys = np.concatenate([self.keys, distinct[new]])
             order = np.argsort(keys)
             self.keys = keys[order]

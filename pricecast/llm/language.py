@@ -172,10 +172,14 @@ def _predictions(batches: Iterator[pa.RecordBatch], model: LanguageModel, at: in
     Column ``at`` holds the lower-cased texts, and the next one whether they have letters.
     """
     lattice = Lattice(model.pieces)
-    table = chunks.ChunkTable(lambda new: lattice.log_probability(new, model.theta))
+    table = chunks.ChunkTable()
+
+    def score_chunks(new: list[bytes]) -> np.ndarray:
+        return lattice.log_probability(new, model.theta)
+
     for batch in batches:
         for part in chunks.slices(batch, at):
-            logs, codes, bounds = table.look_up(part.column(at))
+            logs, codes, bounds = table.look_up(part.column(at), score_chunks)
             text_of = np.repeat(np.arange(len(part)), np.diff(bounds))
             total = np.stack([np.bincount(text_of, logs[codes, k], len(part)) for k in range(logs.shape[1])], axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)

@@ -55,7 +55,7 @@ class ByteTokenizer:
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(special))
         self.special = set(special)
         self.pool = np.zeros(0, np.uint32)
-        self.table = chunks.ChunkTable(self._encode)
+        self.table = chunks.ChunkTable()
 
     def _encode(self, new: list[bytes]) -> np.ndarray:
         found = [self.encoding.encode(c.decode(), allowed_special=self.special, disallowed_special=()) for c in new]
@@ -69,7 +69,7 @@ class ByteTokenizer:
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids with ``end`` after each text, and where each text's ids start."""
-        rows, codes, bounds = self.table.look_up(texts)
+        rows, codes, bounds = self.table.look_up(texts, self._encode)
         starts, lengths = rows[codes, 0], rows[codes, 1]
         sums = np.concatenate([[0], np.cumsum(lengths)])
         which = np.repeat(starts - sums[:-1], lengths) + np.arange(sums[-1])

@@ -166,10 +166,10 @@ def count_tokens(documents: DataFrame, model_file: str, doc_id="doc_id", text="t
             # The model puts a space before a text; chunks inside one start with their own.
             return transducer.counts([c.decode().replace(" ", SPACE) for c in new])
 
-        table = chunks.ChunkTable(emitted)
+        table = chunks.ChunkTable()
         for batch in batches:
             for part in chunks.slices(batch, 1):
-                counts, codes, bounds = table.look_up(part.column(1))
+                counts, codes, bounds = table.look_up(part.column(1), emitted)
                 scanned = np.concatenate([[0], np.cumsum(counts[codes])])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array(scanned[bounds[1:]] - scanned[bounds[:-1]])], ["doc_id", "n_bytes", "n_tokens"])
