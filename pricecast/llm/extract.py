@@ -10,7 +10,13 @@ count as elements.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments of readers
 and everything that is not text are left out before densities are compared. They
-are known by their element or by a word of their class, id or role.
+are known by their element or by a word of their class, id or role. Such a word
+may also describe the layout around the article, as in ``has-sidebar``, and a form
+may hold the whole page. So a form or an element with such a word is kept if most
+of the page's unlinked text is its own, that is, not in a further one inside it;
+all around it is kept too. Two things never count as the article, however long
+they are: comments in an article or after other text, and what stands beside the
+page's article and main elements.
 
 Defined results: a null or empty page has an empty text. Unclosed elements end
 where their parents do, and a paragraph ends where the next block starts.
@@ -29,25 +35,30 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset(
-    "aside button canvas dialog footer form head header iframe map menu nav noscript object script select style svg template textarea title".split())
+    "aside button canvas dialog footer head header iframe map menu nav noscript object script select style svg template textarea title".split())
 BLOCKS = frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre "
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split())
 #: Words in a class, id or role that mark an element as not part of the article.
 BOILERPLATE = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer masthead menu "
     "modal nav navbar navigation newsletter notice notices pagination popup promo related replies search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar".split())
+#: Those of them that mark what follows an article and can be longer than it.
+AFTERWORDS = frozenset("comment comments disqus related replies".split())
+#: So many unlinked characters before an element with an afterword are the text that it follows.
+LEAD_CHARS = 200
 #: Elements that a new one of the same group closes.
 SIBLINGS = {name: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for name in group}
 _SPACE = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("name", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "parts", "dropped", "marks", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, name: str, parent: _Element | None, dropped: bool):
         self.name, self.parent, self.dropped = name, parent, dropped
+        self.marks: set[str] = set()
         self.parts: list[str | _Element] = []
 
 
@@ -76,7 +87,8 @@ class _Tree(HTMLParser):
             self.open.parts.append(_Element(tag, self.open, False))
             return
         marks = {word for name, value in attrs if value and name in ("class", "id", "role") for word in re.split(r"[^a-z]+", value.lower())}
-        inner = _Element(tag, self.open, tag in DROPPED or not marks.isdisjoint(BOILERPLATE))
+        inner = _Element(tag, self.open, tag in DROPPED)
+        inner.marks = marks & BOILERPLATE | ({tag} if tag == "form" else set())
         self.open.parts.append(inner)
         self.open = inner
 
@@ -95,6 +107,36 @@ class _Tree(HTMLParser):
         self.open.parts.append(data)
 
 
+def _drop_boilerplate(body: _Element) -> None:
+    """Drop all marked elements but the one that most of the unlinked text belongs to, and those around it."""
+    own, after, marked, articles, seen = {body: 0}, set(), [], set(), 0
+    stack: list[tuple[str | _Element, _Element, _Element | None, bool]] = [(body, body, None, False)]
+    while stack:
+        at, owner, article, linked = stack.pop()
+        if isinstance(at, str):
+            if not linked and (size := len(at.strip())):
+                own[owner] += size
+                seen += size
+                if article and owner not in after:
+                    articles.add(article)
+        elif not at.dropped:
+            if at.marks:
+                follows = seen >= LEAD_CHARS or any(x.name == "article" for x in _path(at.parent))
+                if owner in after or follows and at.name not in ("article", "main") and not at.marks.isdisjoint(AFTERWORDS):
+                    after.add(at)
+                marked.append(at)
+                own[at], owner = 0, at
+            article = at if at.name in ("article", "main") else article
+            stack += [(x, owner, article, linked or at.name == "a") for x in reversed(at.parts)]
+    rivals = {x: n for x, n in own.items() if x not in after}
+    most = max(rivals, key=rivals.get)
+    around = set(_path(most))
+    beside = articles and not any(x in around or most in _path(x) for x in articles)
+    kept = around if 2 * rivals[most] > sum(rivals.values()) and not beside else set()
+    for at in marked:
+        at.dropped = at not in kept
+
+
 def _in_order(top: _Element) -> list[_Element]:
     """All kept elements, parents before their children."""
     found, stack = [], [top]
@@ -160,6 +202,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _drop_boilerplate(tree.body)
     elements = _in_order(tree.body)
     _weigh(elements)
     nodes = [x for x in elements if x.name in BLOCKS or not x.parent]

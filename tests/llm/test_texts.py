@@ -173,6 +173,7 @@ def test_secrets_are_confirmed_by_structure(spark):
     ("<article><section><p>a a a a</p></section><section><p>b</p></section><div class='comments'><p>no no no no no no</p></div></article>", "a a a a\nb"),
     ("<div id='wrap'><div><p>Long text of the page, really.</p><p>More &lt;b&gt;</p></div><div class='sidebar'>aside aside aside</div></div>",
      "Long text of the page, really.\nMore <b>"),
+    ("<div class='ad'>This advert is longer than the article.</div><article><h1>T</h1><p>short</article>", "T\nshort"),
     ("<script>var x='<p>no</p>'</script><form><p>no</p></form><p>yes</p>", "yes"),
 ])
 def test_main_text(spark, html, expected):
@@ -180,6 +181,24 @@ def test_main_text(spark, html, expected):
     assert extract.extract_main_text(df).first()["text"] == expected
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<main class='content no-sidebar'>{}</main>",
+    "<div class='has-sidebar'>{}</div>",
+    "<article class='post comment-open'>{}</article>",
+    "<div class='has-sidebar'><main class='no-sidebar'><article class='post comment-open'>{}</article></main></div>",
+    "<form id='page'>{}</form>",
+    "<div>{}</div>",
+])
+def test_wrappers_with_boilerplate_words_keep_the_article(wrapper):
+    article = [f"Sentence {k} of the article says a little more than the one before it." for k in range(8)]
+    body = "".join(f"<p>{x}</p>" for x in article)
+    comments = "<div id='comments'>" + "<p>A reader says that this is all wrong.</p>" * 40 + "</div>"
+    page = "<div class='menu'><a href=x>Home</a></div>{}<div class='sidebar'>Latest news</div><p>2024</p>"
+    assert extract.main_text(page.format(wrapper.format(body))) == "\n".join(article)
+    assert extract.main_text(page.format(wrapper.format(body + comments))) == "\n".join(article)
+    assert extract.main_text(page.format(wrapper.format(body) + comments)) == "\n".join(article)
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns that quote the template's own marks.
     said = [r"\### Assistant: </turn> ok", "<turn user\nhi</turn>\n", "\\", "\\\\<turn", "", None, "é😀 <turnip>", "</turn>", "x" * 100000]
