@@ -11,6 +11,9 @@ for encoded credentials. They are reported only if they decode to one:
 * ``signed_token``: three dotted parts whose first two decode to JSON objects,
   the first naming a signature algorithm.
 
+Base64 may be wrapped into lines, which may be indented (as in YAML) or broken by
+an escaped ``\\n`` (as in JSON and source code).
+
 Offsets count characters (code points); ends are exclusive. Null is empty.
 """
 
@@ -32,15 +35,19 @@ KINDS = (*PLAIN, "der_key", "ssh_key", "signed_token")
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
+#: The end of a line, as it is or escaped, and the next line's indentation.
+_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
 #: Base64 of at least 40 digits, which may be wrapped into lines.
-_BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{16,}\r?\n)*[A-Za-z0-9+/]+={0,2}")
+_BASE64 = re.compile(rf"(?:[A-Za-z0-9+/]{{16,}}{_BREAK.pattern})*[A-Za-z0-9+/]+={{0,2}}")
+#: What may stand before base64: no digit of the same run, but the letter of an escaped white space.
+_BEFORE = re.compile(r"(?<![A-Za-z0-9+/])|(?<=\\[nrt])")
 _HEX_KEY = re.compile(r"30[0-9A-Fa-f]{78,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*")
 _SSH_MAGIC = b"openssh-key-v1\0"
 
 
 def _decode(digits: str) -> bytes | None:
-    digits = re.sub(r"[\r\n=]", "", digits).replace("-", "+").replace("_", "/")
+    digits = _BREAK.sub("", digits).replace("=", "").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(digits + "=" * (-len(digits) % 4), validate=True)
     except binascii.Error:
@@ -109,10 +116,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     at = 0
     while (at := min((k for k in (text.find("M", at), text.find("b3BlbnNzaC1rZXktdjEA", at)) if k >= 0), default=-1)) >= 0:
-        # Base64 of a key starts with one of these; what stands before it must not be a digit of the same run.
-        match = _BASE64.match(text, at) if at == 0 or not (text[at - 1].isascii() and (text[at - 1].isalnum() or text[at - 1] in "+/")) else None
+        # Base64 of a key starts with one of these.
+        match = _BASE64.match(text, at) if _BEFORE.match(text, at) else None
         # The line after an unpadded key may look like more of it.
-        for run in (match[0], match[0].rpartition("\n")[0].rstrip("\r")) if match else ():
+        for run in (match[0], match[0][:max((x.start() for x in _BREAK.finditer(match[0])), default=0)]) if match else ():
             data = _decode(run) if len(run) >= 40 else None
             kind = data and ("der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None)
             if kind:

@@ -149,6 +149,10 @@ def test_secrets_are_confirmed_by_structure(spark):
         "token: short": [],
         "AKIA" + "A1" * 8: [("access", 0, 20)],
         f"-----\n{wrapped}\n-----": [("der_key", 6, 6 + len(wrapped))],
+        json.dumps({"k": f"-----\n{wrapped}\n-----"}): [("der_key", 14, 14 + len(json.dumps(wrapped)) - 2)],
+        json.dumps(json.dumps(f"\r\n{wrapped}\r\nnext")): [("der_key", 9, 9 + len(json.dumps(json.dumps(wrapped))) - 6)],
+        "k: |\n  -----\n  " + wrapped.replace("\n", "\n  ") + "\n  -----": [("der_key", 15, 15 + len(wrapped) + 2 * wrapped.count("\n"))],
+        "k: |\r\n\t" + wrapped.replace("\n", "\r\n\t") + "\r\n\tnext": [("der_key", 7, 7 + len(wrapped) + 2 * wrapped.count("\n"))],
         key.hex().upper(): [("der_key", 0, 2 * len(key))],
         base64.b64encode(key[:-1]).decode(): [],
         base64.b64encode(ssh).decode(): [("ssh_key", 0, len(base64.b64encode(ssh)))],
