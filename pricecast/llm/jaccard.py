@@ -4,7 +4,7 @@ The overlaps of all texts are the product of the sparse document-by-n-gram
 matrix with its transpose. Only the blocks of it that can hold a similar pair
 are multiplied:
 
-* Texts with equal n-gram sets become one row, the class's smallest id.
+* Texts with equal n-gram sets become one row, the class's first one.
 * In one order of all n-grams, rare before widely shared, two similar sets meet
   in their first few n-grams (their *prefix*). Only those columns are multiplied.
 * An entry's place in both prefixes and both sizes bound the overlap from above.
@@ -20,6 +20,8 @@ missed.
 
 Defined results: a text of fewer words than ``width`` has its whole word
 sequence as its only n-gram. Null and wordless texts have none and stay alone.
+Ids may be null or repeated, as rows are told apart by numbers of their own. A
+group is named by its smallest id, and by null only if it has no other.
 """
 
 from __future__ import annotations
@@ -95,14 +97,19 @@ def _word_levels(documents: DataFrame, text: str) -> bytes:
         levels[rows["slot"] % block] = np.log2(rows["n"].to_numpy(float)).astype(np.uint8)
         return pd.DataFrame({"block": [rows["slot"].iloc[0] // block], "levels": [levels.tobytes()]})
 
-    counted = documents.select(F.col(text).cast("string")).mapInArrow(scan, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    counted = documents.select(F.col(text).cast("string").alias("text")).mapInArrow(scan, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
     out = bytearray(1 << SLOT_BITS)
     for at, levels in counted.groupBy((F.col("slot") / block).cast("int")).applyInPandas(pack, "block int, levels binary").collect():
         out[at * block:(at + 1) * block] = levels
     return bytes(out)
 
 
-def _signatures(documents: DataFrame, doc_id: str, text: str, width: int, percent: int, levels: bytes) -> DataFrame:
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``row, document``: a stored copy of the documents with a unique number each, the same in every later pass."""
+    return materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+
+
+def _signatures(rows: DataFrame, doc_id: str, text: str, width: int, percent: int, levels: bytes) -> DataFrame:
     """Each text's set size, a digest of its set, and the set's prefix."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(levels, np.uint8)
@@ -115,11 +122,12 @@ def _signatures(documents: DataFrame, doc_id: str, text: str, width: int, percen
             lengths = [len(x) for x in prefixes]
             joined = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), w.list_column(joined.view(np.int64), lengths)],
-                ["doc_id", "n", "set_key", "prefix"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), w.list_column(joined.view(np.int64), lengths),
+                 batch.column(2)], ["row", "n", "set_key", "prefix", "doc_id"])
 
-    kind = documents.schema[doc_id].dataType.simpleString()
-    return documents.select(doc_id, F.col(text).cast("string")).mapInArrow(scan, f"doc_id {kind}, n bigint, set_key binary, prefix array<bigint>")
+    texts = rows.select("row", F.col(text).cast("string").alias("text"), F.col(doc_id).alias("doc_id"))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(scan, f"row bigint, n bigint, set_key binary, prefix array<bigint>, doc_id {kind}")
 
 
 def _likely(batches: Iterator[pa.RecordBatch], wanted: bytes) -> Iterator[pa.RecordBatch]:
@@ -154,8 +162,7 @@ def _entries(nodes: DataFrame, classes: bytes, wanted: bytes) -> DataFrame:
                 [pa.array(grams[kept]), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[kept])],
                 ["gram", "node", "n", "place"])
 
-    kind = nodes.schema["node"].dataType.simpleString()
-    return nodes.select("node", "n", "prefix", F.xxhash64("node")).mapInArrow(scan, f"gram bigint, node {kind}, n bigint, place bigint")
+    return nodes.select("node", "n", "prefix", F.xxhash64("node")).mapInArrow(scan, "gram bigint, node bigint, n bigint, place bigint")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -164,7 +171,7 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def _compare(documents: DataFrame, doc_id: str, text: str, width: int, pairs: DataFrame) -> DataFrame:
+def _compare(rows: DataFrame, text: str, width: int, pairs: DataFrame) -> DataFrame:
     """``a, b, n_a, n_b, common, held`` of each pair's whole sets; bit k of ``held``: a has b's k-th n-gram."""
     pairs = materialize(pairs.distinct())
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
@@ -189,13 +196,12 @@ def _compare(documents: DataFrame, doc_id: str, text: str, width: int, pairs: Da
                 [batch.column(0), batch.column(1), pa.array(np.diff(a_at)), pa.array(np.diff(b_at)), pa.array([int(x.sum()) for x in held], pa.int64()),
                  pa.array([np.packbits(x).tobytes() for x in held], pa.binary())], ["a", "b", "n_a", "n_b", "common", "held"])
 
-    kind = documents.schema[doc_id].dataType.simpleString()
-    rows = documents.select(doc_id, F.col(text).cast("string"), F.xxhash64(doc_id))
-    sets = materialize(rows.mapInArrow(scan, f"node {kind}, grams array<bigint>"))
+    texts = rows.select("row", F.col(text).cast("string").alias("text"), F.xxhash64("row"))
+    sets = materialize(texts.mapInArrow(scan, "node bigint, grams array<bigint>"))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("a_grams")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b"))
     return materialize(both.select("a", "b", "a_grams", "b_grams").mapInArrow(
-        overlap, f"a {kind}, b {kind}, n_a bigint, n_b bigint, common bigint, held binary"))
+        overlap, "a bigint, b bigint, n_a bigint, n_b bigint, common bigint, held binary"))
 
 
 def _linked(compared: DataFrame, percent: int) -> DataFrame:
@@ -231,20 +237,17 @@ def _followers_apart(followers: DataFrame, percent: int) -> DataFrame:
     left = rows.where("apart").withColumn("i", own).withColumn("j", other).withColumn("side", F.lit(0)).select(columns)
     own, other = F.pmod(F.xxhash64("a"), blocks("n_all")), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks("n_apart") - 1))
     right = rows.withColumn("j", own).withColumn("i", other).withColumn("side", F.lit(1)).select(columns)
-    kind = followers.schema["a"].dataType.simpleString()
-    return left.unionByName(right).groupBy("leader", "i", "j").applyInPandas(multiply, f"a {kind}, b {kind}")
+    return left.unionByName(right).groupBy("leader", "i", "j").applyInPandas(multiply, "a bigint, b bigint")
 
 
-def near_duplicates(documents: DataFrame, doc_id="doc_id", text="text", width=5, percent=80) -> DataFrame:
-    """One row per text: ``doc_id, n_shingles, component_id``.
-
-    Texts are linked when their n-gram sets share at least ``percent`` of their
-    union. ``component_id`` is the smallest id that a chain of links reaches.
-    """
-    signatures = materialize(_signatures(documents, doc_id, text, width, percent, _word_levels(documents, text)))
-    classes = materialize(signatures.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")))
+def _grouped(rows: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """``row, doc_id, n, first`` of each numbered row; ``first`` has the ``doc_id`` and ``row`` that come first in its group."""
+    doc_id, text = f"document.`{doc_id}`", f"document.`{text}`"
+    signatures = materialize(_signatures(rows, doc_id, text, width, percent, _word_levels(rows, text)))
+    own = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "row")
+    classes = materialize(signatures.where("n > 0").groupBy("set_key").agg(F.min("row").alias("node"), F.min(own).alias("first")))
     # A few other members of a class may slip through. They are near duplicates like any others.
-    nodes = signatures.where("n > 0").select(F.col("doc_id").alias("node"), "n", "prefix")
+    nodes = signatures.where("n > 0").select(F.col("row").alias("node"), "n", "prefix")
     firsts = w.hash_filter(classes, F.xxhash64("node"))
 
     shared = _prefix_grams(nodes, firsts).groupBy("gram").count().where("count > 1").select("gram")
@@ -253,7 +256,7 @@ def near_duplicates(documents: DataFrame, doc_id="doc_id", text="text", width=5,
 
     leaders = materialize(entries.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("leader")).select("gram", "leader.*"))
     met = entries.alias("x").join(leaders.alias("y"), "gram").where("x.node != y.node").where(_possible("x", "y", percent))
-    compared = _compare(documents, doc_id, text, width, met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    compared = _compare(rows, text, width, met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     links = _linked(compared, percent)
     groups = connected_components(links, "a", "b")
 
@@ -274,16 +277,29 @@ def near_duplicates(documents: DataFrame, doc_id="doc_id", text="text", width=5,
               .where("x.component != y.component and (y.component = y.main or x.node < y.node) and not (x.follows and y.follows)")
               .where(_possible("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     more = dense.unionByName(sparse).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = links.unionByName(_linked(_compare(documents, doc_id, text, width, more), percent))
+    links = links.unionByName(_linked(_compare(rows, text, width, more), percent))
     groups = connected_components(links, "a", "b")
 
-    members = classes.select("set_key", "node").join(groups, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component"))
-    return signatures.select("doc_id", "n", "set_key").join(members, "set_key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    linked = materialize(classes.join(groups, "node"))
+    firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
+    named = linked.join(firsts, "component").select("node", "group_first")
+    members = classes.join(named, "node", "left").select("set_key", F.coalesce("group_first", "first").alias("first"))
+    return signatures.select("row", "doc_id", "n", "set_key").join(members, "set_key", "left").select(
+        "row", "doc_id", "n", F.coalesce("first", own).alias("first"))
+
+
+def near_duplicates(documents: DataFrame, doc_id="doc_id", text="text", width=5, percent=80) -> DataFrame:
+    """One row per text: ``doc_id, n_shingles, component_id``.
+
+    Texts are linked when their n-gram sets share at least ``percent`` of their
+    union. ``component_id`` is the smallest id that a chain of links reaches.
+    """
+    return _grouped(_numbered(documents.select(doc_id, text)), doc_id, text, width, percent).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("first.doc_id").alias("component_id"))
 
 
-def keep_one_of_each(documents: DataFrame, doc_id="doc_id", text="text", **options) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays."""
-    kept = near_duplicates(documents, doc_id, text, **options).where("component_id = doc_id")
-    return documents.join(kept.select(F.col("doc_id").alias(doc_id)), doc_id, "left_semi")
+def keep_one_of_each(documents: DataFrame, doc_id="doc_id", text="text", width=5, percent=80) -> DataFrame:
+    """The documents without near duplicates: of each group one with the smallest id stays."""
+    rows = _numbered(documents)
+    kept = _grouped(rows, doc_id, text, width, percent).where("row = first.row").select("row")
+    return rows.join(kept, "row", "left_semi").select("document.*")

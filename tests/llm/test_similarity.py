@@ -69,6 +69,19 @@ def test_groups_equal_brute_force(spark, width, percent):
     assert {r["doc_id"] for r in kept.collect()} == {component for _, component in found.values()}
 
 
+def test_null_and_repeated_ids_keep_rows_apart(spark):
+    def text(name, edits=0):
+        return " ".join([*(f"{name}{i}" for i in range(60 - edits)), *(f"{name}x{edits}y{i}" for i in range(edits))])
+
+    rows = [(None, text("a")), (7, text("a", 1)), (5, text("a", 2)), (None, text("b")), (None, text("b")), (None, text("c")), (None, None),
+            (3, text("d")), (3, text("d")), (3, text("d", 1)), (3, text("e")), (9, text("f")), (9, text("g"))]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = jaccard.near_duplicates(df).groupBy("doc_id", "component_id").count().collect()
+    assert {(r["doc_id"], r["component_id"]): r["count"] for r in found} == {(None, 5): 1, (7, 5): 1, (5, 5): 1, (None, None): 4, (3, 3): 4, (9, 9): 2}
+    kept = [(r["doc_id"], (r["text"] or "-")[0]) for r in jaccard.keep_one_of_each(df).collect()]
+    assert sorted(kept, key=str) == sorted([(5, "a"), (None, "b"), (None, "c"), (None, "-"), (3, "d"), (3, "e"), (9, "f"), (9, "g")], key=str)
+
+
 def test_no_documents_have_no_groups(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert jaccard.near_duplicates(empty).count() == 0
