@@ -29,7 +29,6 @@ from pricecast.llm import chunks
 
 UNKNOWN = "und"
 LONGEST = 32
-PIECE_BYTES = 8
 #: Words whose forward sums are held at the same time.
 WORDS_AT_ONCE = 1 << 13
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -43,7 +42,7 @@ def read_pieces(model_file: str) -> list[bytes]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).lower().replace("▁", " ").encode() for i in range(len(model)) if not model.is_byte(i)}
-    letters = {p for p in pieces if 1 < len(p) <= PIECE_BYTES and all(_KEPT[b] for b in p[1:]) and (p[0] == 32 or _KEPT[p[0]])}
+    letters = {p for p in pieces if len(p) > 1 and all(_KEPT[b] for b in p[1:]) and (p[0] == 32 or _KEPT[p[0]])}
     return sorted(letters | {bytes([b]) for b in range(256)})
 
 
@@ -52,6 +51,7 @@ class Lattice:
 
     def __init__(self, pieces: list[bytes]):
         self.size = len(pieces)
+        self.lengths = sorted({len(piece) for piece in pieces if len(piece) <= LONGEST})
         hashes = np.zeros(len(pieces), np.uint64)
         for k, piece in enumerate(pieces):
             total = 0
@@ -81,12 +81,14 @@ class Lattice:
 
     def spans(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """``(end, length, words, pieces)`` of all pieces found; the words come longest first."""
-        hashes = np.zeros((PIECE_BYTES + 1, len(starts)), np.uint64)
+        hashes = np.zeros((self.lengths[-1] + 1, len(starts)), np.uint64)
         for i in range(1, int(sizes[0]) + 1):
             n = int(np.searchsorted(-sizes, -i, "right"))
             hashes[1:, :n] = hashes[:-1, :n] * _BASE + data[starts[:n] + i - 1] + np.uint64(1)
             hashes[0] = 0
-            for length in range(1, min(i, PIECE_BYTES) + 1):
+            for length in self.lengths:
+                if length > i:
+                    break
                 on = np.flatnonzero(self.likely[hashes[length, :n] >> np.uint64(44)])
                 wanted = hashes[length, on]
                 at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)

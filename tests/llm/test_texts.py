@@ -104,6 +104,16 @@ def test_segmentations_are_summed():
     assert np.exp(got[0, 0]) == pytest.approx(0.1 * 0.2 * 0.3 + 0.1 * 0.25 + 0.15 * 0.3)
 
 
+def test_long_pieces_are_summed():
+    import numpy as np
+
+    word = " привет".encode()
+    pieces = sorted([word, *(bytes([b]) for b in range(256))])
+    theta = np.array([[0.5 if p == word else 0.001] for p in pieces])
+    assert np.exp(language.Lattice(pieces).log_probability([word[1:]], theta)[0, 0]) == pytest.approx(0.5)
+    assert max(map(len, language.read_pieces(vocabulary("piece_bpe_32k.model")))) > len(word)
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(5, "http://a", "same"), (2, "http://b\r\nX: y", "same"), (9, None, "same"), (3, "u", None), (4, "u", ""), (7, "é", "ünï\r\nWARC-Type: resource\r\n")]
     df = spark.createDataFrame(pages, "page_id bigint, url string, html string").withColumn("digest", F.lit("clashing"))
