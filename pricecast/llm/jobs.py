@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm import archive, chat, decontaminate, extract, jaccard, language, neighbors, packing, secrets, tokencount
+from pricecast.llm import archive, centroids, chat, decontaminate, extract, jaccard, language, neighbors, packing, repair, secrets, sketches, tokencount
 from pricecast.session import scratch_path
 
 #: The end-of-text token of the byte-level vocabulary, and the id that ends a packed document.
@@ -41,6 +41,12 @@ def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.near_duplicates(_table(spark, folder, "documents"), width=4, percent=85)
 
 
+def sketched_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep: 5-word shingles, 85% in common."""
+    found = sketches.near_duplicate_groups(_table(spark, folder, "documents"), width=5, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences of 2,048 tokens in which sources keep their shares."""
     packed = packing.pack(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"), END_OF_TEXT, DOCUMENT_END, with_ids=False)
@@ -118,3 +124,33 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     kind = formatted.schema["conv_id"].dataType.simpleString()
     return formatted.mapInPandas(
         read, f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, audit and a digest of the repaired turns for every id in ``conversations``, also where no turn is left."""
+    reports, repaired = repair.repair_conversations(turns)
+    digests = repair.digest_conversations(repaired).withColumnRenamed("conv_id", "repaired_id")
+    known = conversations.select(F.col("conv_id").alias("known_id")).distinct()
+    found = known.join(reports, F.col("known_id").eqNullSafe(F.col("conv_id")), "left").join(
+        digests, F.col("known_id").eqNullSafe(F.col("repaired_id")), "left")
+    counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select(F.col("known_id").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("digest", F.lit(hashlib.sha256(b"").hexdigest())).alias("repaired_sha256"))
+
+
+def clustered_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all embeddings of 64 finite components, in steps of 1/1024."""
+    def finite(x: Column) -> Column:
+        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+
+    kept = _table(spark, folder, "embeddings").where((F.size("embedding") == 64) & F.forall("embedding", finite))
+    vectors = kept.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("bigint")).alias("values"))
+    # A hash of the id picks the same first centroids however the rows are stored.
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    starts = [row["values"] for row in vectors.orderBy(order.asc_nulls_last(), "values").limit(8).collect()]
+    found, final = centroids.cluster_vectors(vectors, starts)
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    facts = [(c, inertia.get(c, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, x)).encode()).hexdigest()) for c, x in enumerate(final)]
+    clusters = spark.createDataFrame(facts, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
