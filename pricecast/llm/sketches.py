@@ -13,9 +13,11 @@ is compared with its first text only, and those pairs are counted on the full
 sets. Texts that chains of links join by then need no further comparison. Only
 texts that stay apart from their meeting's first one are compared with the
 others there, sketch against sketch in blocks, and confirmed in the same way.
+Each one's most similar partner comes first, as every link that is found spares
+the comparisons between two groups.
 
 At a similarity of 0.85, a pair shares no band with probability 2e-8, and its
-sketches agree in ``SLACK`` fewer coordinates than expected with probability 2e-8.
+sketches agree in a share that is ``SLACK`` too low with probability 3e-8.
 
 Defined results: a text of fewer words than ``width`` has its whole word
 sequence as its only n-gram. Null and wordless texts have none and stay alone.
@@ -28,9 +30,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,11 +43,12 @@ from pricecast.llm.components import connected_components
 from pricecast.session import materialize
 
 BANDS, BAND_ROWS = 24, 4
-BINS = BANDS * BAND_ROWS
-SLACK = 0.25
+BINS = 2 * BANDS * BAND_ROWS
+SLACK = 0.17
 #: So many texts are compared with one copy of the text that they met.
 FOLLOWERS = 1024
 BLOCK_ROWS = 2048
+PAIRS_AT_ONCE = 1 << 17
 _EMPTY = np.uint32(0xFFFFFFFF)
 _SEEDS = np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,19 +86,19 @@ def similarity_sketches(sets: list[np.ndarray]) -> np.ndarray:
 def _bands(sketches: np.ndarray) -> np.ndarray:
     keys = np.broadcast_to(_SEEDS[:BANDS], (len(sketches), BANDS))
     for k in range(BAND_ROWS):
-        keys = w.mix(keys + sketches[:, k::BAND_ROWS].astype(np.uint64))
+        keys = w.mix(keys + sketches[:, k * BANDS:(k + 1) * BANDS].astype(np.uint64))
     return keys
 
 
 def _signatures(rows: DataFrame, text: str, width: int) -> DataFrame:
-    """Set size, a digest of the set, the sketch's low bytes and the bands of every text."""
+    """Set size, a digest of the set, the sketch's lowest bytes and the bands of every text."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks.slices(batch, 1) if len(batch) else ():
                 sets = list(shingle_sets(part.column(1), width))
                 sketches = similarity_sketches(sets)
                 sizes = np.array([len(s) for s in sets])
-                short = sketches.astype(np.uint16)
+                short = sketches.astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
                      pa.array([s.tobytes() for s in short], pa.binary()), w.list_column(_bands(sketches).ravel().view(np.int64), np.full(len(sets), BANDS))],
@@ -104,35 +107,31 @@ def _signatures(rows: DataFrame, text: str, width: int) -> DataFrame:
     return rows.select("row", F.col(text).cast("string").alias("text")).mapInArrow(scan, "row bigint, n bigint, set_key binary, sketch binary, bands array<bigint>")
 
 
-def _least_agreeing(percent: int) -> float:
-    return BINS * (percent / 100 - SLACK)
-
-
 def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
 def _agreeing(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sizes and sketches allow the similarity, with their sizes."""
-    least = _least_agreeing(percent)
+    """The pairs ``a, b`` whose sizes and sketches allow the similarity."""
+    least = BINS * (percent / 100 - SLACK)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, BINS) for k in (4, 5))
-            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array((a == b).sum(axis=1) >= least))
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BINS) for k in (2, 3))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= least))
 
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
 
     both = pairs.join(side("a"), "a").join(side("b"), "b").where(_similar_sizes("n_a", "n_b", percent))
-    return both.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(compare, "a bigint, b bigint, n_a bigint, n_b bigint")
+    return both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _confirmed(pairs: DataFrame, rows: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """``a, b, distance, linked`` of each pair, from the whole sets of both texts.
 
     Many texts may be paired with one text ``b``. They are dealt to tasks in
-    groups, each with a copy of ``b`` in front, and stream past it.
+    groups, each with a copy of the set of ``b`` in front, and stream past it.
     """
     pairs = materialize(pairs)
     both = pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct()
@@ -141,72 +140,100 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, text: str, width: int, percent
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = w.open_filter(wanted)
         for batch in batches:
-            yield batch.select([0, 1]).filter(pa.array(w.passes(marked, batch.column(2).to_numpy())))
+            chosen = batch.select([0, 1]).filter(pa.array(w.passes(marked, batch.column(2).to_numpy())))
+            for part in chunks.slices(chosen, 1) if len(chosen) else ():
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1), width)], pa.binary())], ["row", "grams"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.zeros(0, np.uint64)
         for batch in batches:
-            for part in chunks.slices(batch, 4) if len(batch) else ():
-                found = []
-                for a, b, n_a, n_b, grams in zip(*(part.column(k).to_pylist() for k in range(4)), shingle_sets(part.column(4), width)):
-                    if a is None:
-                        base = grams
-                        continue
-                    place = np.minimum(np.searchsorted(base, grams), len(base) - 1)
-                    common = int((base[place] == grams).sum())
-                    union = n_a + n_b - common
-                    found.append((a, b, 1 - common / union, 100 * common >= percent * union))
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                    zip(*found) if found else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.bool_()))], ["a", "b", "distance", "linked"])
-
-    texts = materialize(rows.select("row", F.col(text).cast("string").alias("text"), F.xxhash64("row").alias("key")).mapInArrow(select, "row bigint, text string"))
+            found = []
+            for a, b, grams in zip(*(batch.column(k).to_pylist() for k in range(2)), batch.column(2)):
+                grams = np.frombuffer(grams.as_buffer(), np.uint64)
+                if a is None:
+                    base = grams.copy()
+                    continue
+                place = np.minimum(np.searchsorted(base, grams), len(base) - 1)
+                common = int((base[place] == grams).sum())
+                union = len(grams) + len(base) - common
+                found.append((a, b, 1 - common / union, 100 * common >= percent * union))
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+                zip(*found) if found else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.bool_()))], ["a", "b", "distance", "linked"])
+
+    sets = materialize(rows.select("row", F.col(text).cast("string").alias("text"), F.xxhash64("row").alias("key")).mapInArrow(select, "row bigint, grams binary"))
     groups = pairs.groupBy("b").agg(F.ceil(F.count("*") / FOLLOWERS).alias("groups"))
-    followers = pairs.join(groups, "b").join(texts.withColumnRenamed("row", "a"), "a").select(
-        "a", "b", "n_a", "n_b", "text", F.pmod(F.xxhash64("a"), "groups").alias("group"))
-    none = F.lit(None).cast("bigint")
-    bases = groups.join(texts.withColumnRenamed("row", "b"), "b").select(
-        none.alias("a"), "b", none.alias("n_a"), none.alias("n_b"), "text", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("group"))
+    followers = pairs.join(groups, "b").join(sets.withColumnRenamed("row", "a"), "a").select("a", "b", "grams", F.pmod(F.xxhash64("a"), "groups").alias("group"))
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("group")
+    bases = groups.join(sets.withColumnRenamed("row", "b"), "b").select(F.lit(None).cast("bigint").alias("a"), "b", "grams", copies)
     dealt = bases.unionByName(followers).repartition("b", "group").sortWithinPartitions("b", "group", "a")
-    return materialize(dealt.select("a", "b", "n_a", "n_b", "text").mapInArrow(count, "a bigint, b bigint, distance double, linked boolean"))
-
-
-def _apart(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` that share a band but neither a component nor, as yet, a comparison.
-
-    ``members`` holds the meetings that join several components. Those apart
-    from the first text's component are compared with all others in blocks. By
-    the triangle inequality, two texts are only similar if their distances from
-    the first text are.
+    return materialize(dealt.select("a", "b", "grams").mapInArrow(count, "a bigint, b bigint, distance double, linked boolean"))
+
+
+def _pairs_apart(rows: pa.Table, percent: int, least: float, best: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of each block whose sketches agree in ``least`` coordinates, or the ``best`` such pair of each row."""
+    block, side, node, n, component, near, far = (rows[c].to_numpy() for c in ("block", "side", "node", "n", "component", "near", "far"))
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, BINS)
+    left = np.flatnonzero(side == 0)
+    # Rows are sorted by block and side, so the other side of a row's block is one run.
+    order = 2 * np.cumsum(np.append(True, block[1:] != block[:-1])) + side
+    first, last = (np.searchsorted(order, order[left] + 1, where) for where in ("left", "right"))
+    ends, found, low = np.cumsum(last - first), [], 0
+    while low < len(left):
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + PAIRS_AT_ONCE, "right")))
+        count = (last - first)[low:high]
+        x = np.repeat(left[low:high], count)
+        y = np.arange(len(x)) + np.repeat(first[low:high] - (np.cumsum(count) - count), count)
+        able = (component[x] != component[y]) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
+        able &= np.maximum(near[x] - far[y], near[y] - far[x]) <= 1 - percent / 100
+        x, y = x[able], y[able]
+        agreeing = (sketches[x] == sketches[y]).sum(axis=1)
+        kept = np.flatnonzero(agreeing >= least)
+        if best:
+            kept = kept[np.lexsort((-agreeing[kept], x[kept]))]
+            kept = kept[np.diff(x[kept], prepend=-1) > 0]
+        found.append((node[x[kept]], node[y[kept]]))
+        low = high
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (node[:0], node[:0])
+
+
+def _apart(members: DataFrame, percent: int, least: float, best: bool) -> DataFrame:
+    """Pairs ``a, b`` that share a band but no component.
+
+    In each band, texts apart from the first one's component are compared with
+    all others in blocks. By the triangle inequality, two texts are only similar
+    if their distances from the first text are.
     """
-    reach, least = 1 - percent / 100, _least_agreeing(percent)
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        x, y = block[block["side"] == 0], block[block["side"] == 1]
-        a, b = [], []
-        if len(x) and len(y):
-            sketches = np.frombuffer(b"".join(y["sketch"]), np.uint16).reshape(-1, BINS)
-            near, far, component, node, n = (y[c].to_numpy() for c in ("near", "far", "component", "node", "n"))
-            for row in x.itertuples():
-                able = (component != row.component) & (near - row.far <= reach) & (row.near - far <= reach)
-                able &= 100 * np.minimum(n, row.n) >= percent * np.maximum(n, row.n)
-                at = np.flatnonzero(able)
-                at = at[(sketches[at] == np.frombuffer(row.sketch, np.uint16)).sum(axis=1) >= least]
-                a.append(np.full(len(at), row.node))
-                b.append(node[at])
-        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}) if a else pd.DataFrame({"a": [], "b": []}, dtype="int64")
-
-    counts = members.groupBy("band").agg(F.count_if("apart").alias("n_apart"), F.count("*").alias("n_all"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None and not len(batch):
+                continue
+            if batch is None:
+                whole, waiting = waiting, []
+            else:
+                blocks = batch.column(0).to_numpy()
+                last = int(np.flatnonzero(blocks == blocks[-1])[0])
+                if not last and (not waiting or waiting[-1].column(0)[0].as_py() == blocks[0]):
+                    waiting.append(batch)
+                    continue
+                whole, waiting = [*waiting, batch.slice(0, last)], [batch.slice(last)]
+            if whole:
+                a, b = _pairs_apart(pa.Table.from_batches(whole), percent, least, best)
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+    counts = members.groupBy("band").agg(F.count_if("apart").alias("n_apart"), F.count("*").alias("n_all")).where("n_apart > 0 and n_all > 1")
     rows = members.join(counts, "band")
-    columns = ["band", "i", "j", "side", "node", "n", "sketch", "component", "near", "far"]
+    columns = ["side", "node", "n", "component", "near", "far", "sketch"]
 
     def side(chosen: DataFrame, own: str, own_count: str, other: str, other_count: str, number: int) -> DataFrame:
         blocks = F.ceil(F.col(own_count) / BLOCK_ROWS)
         others = F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(other_count) / BLOCK_ROWS) - 1)
-        return chosen.select("*", F.pmod(F.xxhash64("node"), blocks).alias(own), F.explode(others).alias(other), F.lit(number).alias("side")).select(columns)
+        placed = chosen.select("*", F.pmod(F.xxhash64("node"), blocks).alias(own), F.explode(others).alias(other), F.lit(number).alias("side"))
+        return placed.select(F.xxhash64("band", "i", "j").alias("block"), *columns)
 
     sides = side(rows.where("apart"), "i", "n_apart", "j", "n_all", 0).unionByName(side(rows, "j", "n_all", "i", "n_apart", 1))
-    pairs = sides.groupBy("band", "i", "j").applyInPandas(compare, "a bigint, b bigint")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    dealt = sides.repartition("block").sortWithinPartitions("block", "side")
+    return dealt.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id="doc_id", text="text", width=5, percent=80) -> DataFrame:
@@ -227,21 +254,22 @@ def near_duplicate_groups(documents: DataFrame, doc_id="doc_id", text="text", wi
     pairs = met.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
     compared = _confirmed(_agreeing(pairs, nodes, percent), rows, "text", width, percent)
     links = compared.where("linked").select("a", "b")
-    groups = connected_components(links, "a", "b")
-
-    def component(df: DataFrame, node: str, name: str) -> DataFrame:
-        named = groups.select(F.col("node").alias(node), F.col("component").alias(name))
-        return df.join(named, node, "left").withColumn(name, F.coalesce(name, node))
 
-    placed = component(component(met, "node", "component"), "first", "main").withColumn("apart", F.col("component") != F.col("main"))
-    mixed = placed.groupBy("band").agg(F.bool_or("apart").alias("mixed")).where("mixed").select("band")
     distances = compared.select(F.col("a").alias("node"), F.col("b").alias("first"), "distance")
-    known = placed.where("node != first").join(mixed, "band").join(distances, ["node", "first"], "left").join(nodes.select("node", "n", "sketch"), "node")
-    known = materialize(known.withColumn("near", F.coalesce("distance", F.lit(0.0))).withColumn("far", F.coalesce("distance", F.lit(1.0))))
-    more = _apart(known, percent).join(compared.select("a", "b"), ["a", "b"], "left_anti")
-    sizes = nodes.select(F.col("node").alias("a"), F.col("n").alias("n_a")), nodes.select(F.col("node").alias("b"), F.col("n").alias("n_b"))
-    found = _confirmed(more.join(sizes[0], "a").join(sizes[1], "b"), rows, "text", width, percent)
-    groups = connected_components(links.unionByName(found.where("linked").select("a", "b")), "a", "b")
+    others = materialize(met.where("node != first").join(distances, ["node", "first"], "left").join(nodes.select("node", "n", "sketch"), "node").select(
+        "band", "first", "node", "n", "sketch", F.coalesce("distance", F.lit(0.0)).alias("near"), F.coalesce("distance", F.lit(1.0)).alias("far")))
+    groups, done = connected_components(links, "a", "b"), compared.select("a", "b")
+    for least, best in ((percent / 100, True), (percent / 100, False), (percent / 100 - SLACK, False)):
+        placed = others
+        for node, name in (("node", "component"), ("first", "main")):
+            named = groups.select(F.col("node").alias(node), F.col("component").alias(name))
+            placed = placed.join(named, node, "left").withColumn(name, F.coalesce(name, node))
+        more = _apart(placed.withColumn("apart", F.col("component") != F.col("main")), percent, BINS * least, best)
+        more = materialize(more.join(done, ["a", "b"], "left_anti"))
+        if not more.isEmpty():
+            done = done.unionByName(more)
+            links = links.unionByName(_confirmed(more, rows, "text", width, percent).where("linked").select("a", "b"))
+            groups = connected_components(links, "a", "b")
 
     named = members.join(groups, "node", "left").select("row", F.coalesce("component", "node").alias("component"))
     listed = rows.select("row", "doc_id").join(signatures.select("row", "n"), "row").join(named, "row", "left").withColumn("component", F.coalesce("component", "row"))
