@@ -12,13 +12,16 @@ share of all rows still spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricecast import BAR_KEY, SERIES_KEYS, TIME_COL
+from pricecast.functions.columns import utc_date
 from pricecast.operators.ordered import BUCKET, DEFAULT_BARS_PER_BUCKET, time_bucket
-from pricecast.sources.bars import ingest_bars
-from pricecast.sources.tables import VersionedTable
+from pricecast.session import materialize
+from pricecast.sources.bars import PRICE_BARS_SCHEMA, ingest_bars
+from pricecast.sources.tables import PartitionedTable
 
 HISTORY_VALUES = (
     "open",
@@ -75,18 +78,60 @@ def merge_bar_history(raw_bars: DataFrame, values=HISTORY_VALUES) -> DataFrame:
     return latest_fetch(ingest_bars(raw_bars), values=values)
 
 
-def upsert_history(table: VersionedTable, batch: DataFrame) -> int:
-    """Merge a batch of raw bar rows into a versioned history table.
+def month_of(time: str) -> Column:
+    """The UTC month of an instant, such as '2024-03'."""
+    return F.date_format(utc_date(time), "yyyy-MM")
 
-    The new snapshot is the latest-fetch reduction of the stored snapshot and
-    the batch together; re-running with the same batch leaves the content
-    unchanged. Returns the committed version number.
+
+def monthly_table(spark: SparkSession, root: str, schema: T.StructType) -> PartitionedTable:
+    """A stored table of bars, laid out by bar interval and UTC month of the bar."""
+    return PartitionedTable(spark, root, schema, ["bar_interval", "month"], {"month": month_of(TIME_COL)})
+
+
+def history_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The stored history."""
+    fields = {f.name: f for f in PRICE_BARS_SCHEMA.fields}
+    return monthly_table(spark, root, T.StructType([fields[c] for c in (*BAR_KEY, *HISTORY_VALUES)]))
+
+
+def apply_load(table: PartitionedTable, rows: DataFrame, load: str | int | None = None, fingerprint: str | None = None) -> list[dict]:
+    """Merge a load of raw bar rows into the stored history and say what changed.
+
+    Only the months for which the load holds rows are read and written. One entry
+    per such month: ``bar_interval, month``, the bars ``added``, those
+    ``replaced`` (fetched again, even with equal values) and its ``bars`` now. A
+    load that was stopped can be run again, as the table only changes when the
+    commit is complete. A named load and its entries are kept with the table.
+    """
+    incoming = materialize(latest_fetch(ingest_bars(rows)))
+    fetched, held = table.count_partitions(incoming), table.partitions()
+    merged = materialize(latest_fetch(incoming.unionByName(table.read(partitions=fetched))))
+    bars = table.count_partitions(merged)
+    log = []
+    for key in sorted(fetched):
+        added = bars[key] - held.get(key, 0)
+        log.append({"bar_interval": key[0], "month": key[1], "added": added, "replaced": fetched[key] - added, "bars": bars[key]})
+    if log:
+        table.replace(merged, note=None if load is None else {"load": load, "fingerprint": fingerprint, "log": log})
+    return log
+
+
+def load_by_year(table: PartitionedTable, raw_bars: DataFrame) -> list[dict]:
+    """Apply the rows of each year of ``fetched_at`` as one load, in ascending order, and log what each changed.
+
+    A load that the table already holds with the same rows is not applied again.
     """
-    incoming = ingest_bars(batch)
-    current = table.read()
-    if current is not None:
-        incoming = incoming.unionByName(current.select(*incoming.columns))
-    return table.write(latest_fetch(incoming))
+    year = F.year(utc_date("fetched_at"))
+    digest = F.sum(F.xxhash64(*raw_bars.columns).cast("decimal(38,0)")).cast("string")
+    loads = sorted(map(tuple, raw_bars.groupBy(year).agg(digest, F.count("*")).collect()))
+    log = []
+    for load, *found in loads:
+        fingerprint = "-".join(map(str, found))
+        known = [note for note in table.manifest()["notes"] if (note["load"], note["fingerprint"]) == (load, fingerprint)]
+        changed = known[-1]["log"] if known else apply_load(table, raw_bars.where(year == load), load, fingerprint)
+        table.remove_replaced()
+        log += [{"load": load, **entry} for entry in changed]
+    return log
 
 
 # DuckDB statement of the history over a view named price_bars.

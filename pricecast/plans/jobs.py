@@ -16,7 +16,7 @@ from pricecast.functions.columns import utc_date
 from pricecast.operators import features as feat
 from pricecast.operators import stats
 from pricecast.operators.fx import usd_bars
-from pricecast.operators.history import HISTORY_VALUES, bucketed_history, merge_bar_history, upsert_history
+from pricecast.operators.history import HISTORY_VALUES, apply_load, bucketed_history, history_table, load_by_year, merge_bar_history
 from pricecast.operators.ordered import next_value
 from pricecast.operators.overlay import price_overlay
 from pricecast.operators.prepare import LABEL, StandardScale, kfold_assign, training_set
@@ -71,9 +71,16 @@ def ingest_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_bar_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the folder's raw bars into the history kept for that folder, and return it."""
-    table = VersionedTable(spark, _out(spark, f"bar_history-{source_key(data_dir)}"))
-    version = upsert_history(table, raw_bars(spark, data_dir))
-    return table.read(version)
+    table = history_table(spark, _out(spark, f"bar_history-{source_key(data_dir)}"))
+    apply_load(table, raw_bars(spark, data_dir))
+    return table.read()
+
+
+def load_history_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the raw bars year by year to a history stored by month; one row per load and month that it changed."""
+    table = history_table(spark, _out(spark, f"bar_history_by_load-{source_key(data_dir)}"))
+    log = [(e["load"], e["bar_interval"], e["month"], e["added"], e["replaced"], e["bars"]) for e in load_by_year(table, raw_bars(spark, data_dir))]
+    return spark.createDataFrame(log, "load int, bar_interval string, month string, added bigint, replaced bigint, bars bigint")
 
 
 def features_partial_job(spark: SparkSession, data_dir: str) -> DataFrame:

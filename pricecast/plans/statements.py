@@ -229,3 +229,19 @@ WRITE_FEATURES_BY_MONTH_SQL = f"""
 SELECT *, year((bar_time AT TIME ZONE 'UTC'))::INTEGER AS year, month((bar_time AT TIME ZONE 'UTC'))::INTEGER AS month
 FROM ({FEATURES_PARTIAL_SQL})
 """
+
+
+# Bars that each year's fetches added to and replaced in every month of the history.
+LOAD_HISTORY_BY_MONTH_SQL = """
+WITH f AS (
+  SELECT DISTINCT symbol, bar_interval, bar_time, strftime(bar_time AT TIME ZONE 'UTC', '%Y-%m') AS month,
+         CAST(year(fetched_at AT TIME ZONE 'UTC') AS INTEGER) AS load
+  FROM price_bars),
+g AS (SELECT *, min(load) OVER (PARTITION BY symbol, bar_interval, bar_time) AS first_load FROM f),
+l AS (
+  SELECT load, bar_interval, month, count(*) FILTER (first_load = load) AS added, count(*) FILTER (first_load < load) AS replaced
+  FROM g GROUP BY ALL)
+SELECT load, bar_interval, month, added, replaced,
+       CAST(sum(added) OVER (PARTITION BY bar_interval, month ORDER BY load) AS BIGINT) AS bars
+FROM l
+"""

@@ -10,18 +10,17 @@ from pricecast.sources.bars import (
     read_declared,
     read_table,
 )
-from pricecast.sources.tables import VersionedTable, parquet_scan, parquet_sink
+from pricecast.sources.tables import PartitionedTable, VersionedTable
 
 __all__ = [
     "FETCH_REQUESTS_SCHEMA",
     "FX_RATES_SCHEMA",
     "INSTRUMENTS_SCHEMA",
     "PRICE_BARS_SCHEMA",
+    "PartitionedTable",
     "SchemaMismatch",
     "VersionedTable",
     "ingest_bars",
-    "parquet_scan",
-    "parquet_sink",
     "read_declared",
     "read_table",
 ]

@@ -17,6 +17,7 @@ CASES = {
     "null_profile": (jobs.null_profile_job, st.NULL_PROFILE_SQL, ["column"]),
     "ingest_bars": (jobs.ingest_bars_job, st.INGEST_BARS_SQL, K + ["request_id", "fetched_at", "close", "volume"]),
     "merge_bar_history": (jobs.merge_bar_history_job, st.MERGE_BAR_HISTORY_SQL, K),
+    "load_history_by_month": (jobs.load_history_by_month_job, st.LOAD_HISTORY_BY_MONTH_SQL, ["load", "bar_interval", "month"]),
     "stream_bar_history": (streams.stream_bar_history_job, st.MERGE_BAR_HISTORY_SQL, K),
     "incremental_features": (streams.incremental_features_job, ft.FEATURES_PARTIAL_SQL, K),
     "features_partial": (jobs.features_partial_job, ft.FEATURES_PARTIAL_SQL, K),

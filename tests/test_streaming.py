@@ -95,7 +95,7 @@ def test_one_file_per_batch_gives_the_same_tables(spark):
     state = BarStreamState(spark, tempfile.mkdtemp(prefix="run-"))
     assert run_bar_stream(spark, source, state, max_files_per_trigger=1, timeout_seconds=300)
     history, features = batch_result(spark, arrivals())
-    assert len(state.history.versions()) == 4
+    assert state.history.version() == 4
     assert same_rows(state.history.read(), history)
     assert same_rows(state.features.read(), features)
 
