@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pricecast.models.glm import fit_many
@@ -38,6 +39,24 @@ def test_neighbours_at_distance_zero_are_found(spark):
     assert (found["distance"] == 0).all()
 
 
+@pytest.mark.parametrize("approximate", [False, True])
+def test_neighbours_equal_brute_force_with_one_point_repeated_often(spark, approximate):
+    rng = np.random.default_rng(6)
+    points = np.concatenate([np.tile([5.0, 5.0], (100_000, 1)), rng.normal(5, 3, (3000, 2))])
+    table = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(points)), "a": points[:, 0], "b": points[:, 1], "label": np.arange(len(points), dtype=float)}))
+    queries = table.where("id % 500 = 0")
+    found = nearest_neighbours(table, queries, ["a", "b"], ["id"], "label", 3, approximate=approximate, target_rows=16)
+    found = {(r["id"], r["rank"]): (r["n_id"], r["distance"]) for r in found.collect()}
+    for q in range(0, len(points), 500):
+        distance = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        best = np.lexsort((np.arange(len(points)), distance))[:3]
+        for rank, at in enumerate(best, 1):
+            if approximate:
+                assert found[q, rank][1] <= 2 * distance[at] + 1e-9
+            else:
+                assert found[q, rank] == (at, pytest.approx(distance[at], abs=1e-9))
+
+
 def test_order_statistics_with_heavy_ties(spark):
     values = [1.0] * 900 + [2.0, 3.0, 5.0] * 20
     df = spark.createDataFrame([(v,) for v in values], "v double")
