@@ -104,15 +104,16 @@ def apply_load(table: PartitionedTable, rows: DataFrame, load: str | int | None
     commit is complete. A named load and its entries are kept with the table.
     """
     incoming = materialize(latest_fetch(ingest_bars(rows)))
-    fetched, held = table.count_partitions(incoming), table.partitions()
-    merged = materialize(latest_fetch(incoming.unionByName(table.read(partitions=fetched))))
-    bars = table.count_partitions(merged)
-    log = []
-    for key in sorted(fetched):
-        added = bars[key] - held.get(key, 0)
-        log.append({"bar_interval": key[0], "month": key[1], "added": added, "replaced": fetched[key] - added, "bars": bars[key]})
-    if log:
-        table.replace(merged, note=None if load is None else {"load": load, "fingerprint": fingerprint, "log": log})
+    fetched, held, log = table.count_partitions(incoming), table.partitions(), []
+
+    def describe(bars: dict[tuple, int]) -> dict | None:
+        for key in sorted(fetched):
+            added = bars[key] - held.get(key, 0)
+            log.append({"bar_interval": key[0], "month": key[1], "added": added, "replaced": fetched[key] - added, "bars": bars[key]})
+        return None if load is None else {"load": load, "fingerprint": fingerprint, "log": log}
+
+    if fetched:
+        table.replace(latest_fetch(incoming.unionByName(table.read(partitions=fetched))), describe=describe)
     return log
 
 
@@ -124,11 +125,10 @@ def load_by_year(table: PartitionedTable, raw_bars: DataFrame) -> list[dict]:
     year = F.year(utc_date("fetched_at"))
     digest = F.sum(F.xxhash64(*raw_bars.columns).cast("decimal(38,0)")).cast("string")
     loads = sorted(map(tuple, raw_bars.groupBy(year).agg(digest, F.count("*")).collect()))
-    log = []
+    known, log = {(note["load"], note["fingerprint"]): note["log"] for note in table.manifest()["notes"]}, []
     for load, *found in loads:
         fingerprint = "-".join(map(str, found))
-        known = [note for note in table.manifest()["notes"] if (note["load"], note["fingerprint"]) == (load, fingerprint)]
-        changed = known[-1]["log"] if known else apply_load(table, raw_bars.where(year == load), load, fingerprint)
+        changed = known.get((load, fingerprint)) or apply_load(table, raw_bars.where(year == load), load, fingerprint)
         table.remove_replaced()
         log += [{"load": load, **entry} for entry in changed]
     return log

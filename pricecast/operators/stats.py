@@ -187,48 +187,60 @@ def order_statistics(
 ) -> dict[int, float]:
     """Exact order statistics (0-based ranks) of the non-NULL values of ``col``.
 
-    Narrow each rank's value range by exact bucket counts until at most
-    ``read_rows`` rows remain in it, then read those few values. Bucket
-    bounds come from approximate quantiles; each round cuts the range about
-    ``splits``-fold, so even huge tables need only a few passes and no task or
-    driver ever holds more than ``read_rows`` values.
+    Each rank lies in a range of values that exact bucket counts narrow until at
+    most ``read_rows`` rows remain in it; those few are read. Bucket bounds come
+    from approximate quantiles, and each round cuts a range about
+    ``splits``-fold. One pass serves all ranges, so many ranks take no more
+    passes than one, and no task or driver ever holds more than ``read_rows``
+    values per rank.
     """
     values = materialize(df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v")))
+    probs = [i / splits for i in range(1, splits)]
     out: dict[int, float] = {}
-    for rank in sorted(set(int(r) for r in ranks)):
-        lo, hi, below = None, None, 0
-        while True:
-            window = values
-            if lo is not None:
-                window = window.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-            stats = window.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("a"), F.max("v").alias("b")).first()
-            if stats["n"] == 0:
-                raise ValueError(f"rank {rank} is out of range")
-            if stats["a"] == stats["b"]:
-                out[rank] = float(stats["a"])
-                break
-            if stats["n"] <= read_rows:
-                got = sorted(r["v"] for r in window.collect())
-                out[rank] = float(got[rank - below])
-                break
-            probs = [i / splits for i in range(1, splits)]
-            points = window.agg(F.percentile_approx("v", probs, 10 * splits).alias("q")).first()["q"]
-            cuts = sorted(set(float(p) for p in points if stats["a"] < p <= stats["b"]))
-            # With nearly all values equal to the smallest, set those apart.
-            bounds = [-math.inf, *(cuts or [math.nextafter(stats["a"], math.inf)]), math.inf]
-            bucketed = Bucketizer(splits=bounds, inputCol="v", outputCol="k").transform(window)
-            counts = sorted(
-                (int(r["k"]), int(r["c"])) for r in bucketed.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()
-            )
-            seen = below
-            for k, c in counts:
-                if seen + c > rank:
-                    lo = bounds[k] if k > 0 else stats["a"]
-                    upper = bounds[k + 1]
-                    hi = stats["b"] if math.isinf(upper) else math.nextafter(upper, -math.inf)
-                    below = seen
-                    break
-                seen += c
+    # Ranges that hold wanted ranks: (least, greatest) -> (rows below the range, ranks).
+    ranges = {(-math.inf, math.inf): (0, sorted(set(int(r) for r in ranks)))}
+    while ranges:
+        inside = F.lit(None).cast("int")
+        for i, (lo, hi) in enumerate(ranges):
+            inside = F.when((F.col("v") >= lo) & (F.col("v") <= hi), i).otherwise(inside)
+        rows = values.withColumn("w", inside).where(F.col("w").isNotNull())
+        found = {r["w"]: r for r in rows.groupBy("w").agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("a"), F.max("v").alias("b"), F.percentile_approx("v", probs, 10 * splits).alias("q")).collect()}
+        small, large, cuts = [], [], set()
+        for i, (below, wanted) in enumerate(ranges.values()):
+            if i not in found or wanted[-1] - below >= found[i]["n"] or wanted[0] < below:
+                raise ValueError(f"a rank of {wanted} is out of range")
+            least, greatest = found[i]["a"], found[i]["b"]
+            if least == greatest:
+                out.update(dict.fromkeys(wanted, float(least)))
+            elif found[i]["n"] <= read_rows:
+                small.append(i)
+            else:
+                large.append(i)
+                # With nearly all values equal to the smallest, set those apart.
+                cuts |= {float(p) for p in found[i]["q"] if least < p <= greatest} or {math.nextafter(least, math.inf)}
+        if small:
+            read: dict[int, list[float]] = {i: [] for i in small}
+            for r in rows.where(F.col("w").isin(small)).collect():
+                read[r["w"]].append(r["v"])
+            for i in small:
+                below, wanted = list(ranges.values())[i]
+                ordered = sorted(read[i])
+                out.update({rank: float(ordered[rank - below]) for rank in wanted})
+        narrower = {}
+        if large:
+            bounds = [-math.inf, *sorted(cuts), math.inf]
+            bucketed = Bucketizer(splits=bounds, inputCol="v", outputCol="k").transform(rows.where(F.col("w").isin(large)))
+            counts = sorted((r["w"], int(r["k"]), r["count"]) for r in bucketed.groupBy("w", "k").count().collect())
+            for i in large:
+                (lo, hi), (seen, wanted) = list(ranges.items())[i]
+                for _, k, count in (c for c in counts if c[0] == i):
+                    here = [rank for rank in wanted if seen <= rank < seen + count]
+                    if here:
+                        last = k + 2 == len(bounds)  # its upper end may be infinite
+                        narrower[max(lo, bounds[k]), hi if last else min(hi, math.nextafter(bounds[k + 1], -math.inf))] = seen, here
+                    seen += count
+        ranges = narrower
     return out
 
 

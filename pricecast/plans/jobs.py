@@ -15,12 +15,17 @@ from pricecast import BAR_KEY, FEATURES, SERIES_KEYS
 from pricecast.functions.columns import utc_date
 from pricecast.operators import features as feat
 from pricecast.operators import stats
+from pricecast.operators.adjust import adjusted_bars
+from pricecast.operators.drift import feature_drift
 from pricecast.operators.fx import usd_bars
+from pricecast.operators.gaps import missing_bar_ranges
 from pricecast.operators.history import HISTORY_VALUES, apply_load, bucketed_history, history_table, load_by_year, merge_bar_history
 from pricecast.operators.ordered import next_value
 from pricecast.operators.overlay import price_overlay
 from pricecast.operators.prepare import LABEL, StandardScale, kfold_assign, training_set
 from pricecast.operators.requests import price_history
+from pricecast.operators.rollup import daily_bars
+from pricecast.operators.spans import features_by_interval
 from pricecast.operators.topk import head, tail
 from pricecast.operators.validate import classify_bars, split_valid
 from pricecast.session import materialize, source_key, tables_root
@@ -204,3 +209,28 @@ def write_features_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame
     dated = dated.hint("rebalance", F.col("year"), F.col("month"))
     back = _write_and_read(spark, dated, "features_by_month", ["year", "month"])
     return back.select(*table.columns, F.col("year").cast("int"), F.col("month").cast("int"))
+
+
+def features_by_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model feature table of intraday bars over spans of time, written as Parquet."""
+    return _write_and_read(spark, features_by_interval(window_history(spark, data_dir)), "features_by_interval")
+
+
+def adjusted_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar history with prices adjusted for later splits and dividends."""
+    return adjusted_bars(window_history(spark, data_dir, (*PRICE_VALUES, "dividends", "stock_splits")))
+
+
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input and the label moved between training and test rows of every series."""
+    return feature_drift(training_set_of(spark, data_dir))
+
+
+def missing_bar_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of bars to fetch again."""
+    return missing_bar_ranges(window_history(spark, data_dir, ("close",)), read_table(spark, data_dir, "instruments"))
+
+
+def daily_bars_from_intraday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars of all series that come in hourly or one-minute bars."""
+    return daily_bars(history(spark, data_dir, STRICT_VALUES))

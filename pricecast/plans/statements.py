@@ -245,3 +245,18 @@ SELECT load, bar_interval, month, added, replaced,
        CAST(sum(added) OVER (PARTITION BY bar_interval, month ORDER BY load) AS BIGINT) AS bars
 FROM l
 """
+
+FEATURE_DRIFT_SQL = f"""
+WITH t AS ({TRAINING_SET_SQL}),
+u AS (UNPIVOT t ON {_FEATURE_LIST}, label INTO NAME feature VALUE value),
+c AS (
+  SELECT *, count(*) FILTER (split = 'train') OVER g AS n_train, count(*) FILTER (split = 'test') OVER g AS n_test,
+         min(value) FILTER (split = 'train') OVER g AS least, max(value) FILTER (split = 'train') OVER g AS greatest,
+         count(*) FILTER (split = 'train') OVER v AS train_upto, count(*) FILTER (split = 'test') OVER v AS test_upto
+  FROM u
+  WINDOW g AS (PARTITION BY symbol, bar_interval, feature),
+         v AS (PARTITION BY symbol, bar_interval, feature ORDER BY value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT symbol, bar_interval, feature, n_train, n_test, max(abs(train_upto / NULLIF(n_train, 0) - test_upto / n_test)) AS ks,
+       CASE WHEN n_train > 0 THEN count(*) FILTER (split = 'test' AND (value < least OR value > greatest)) / n_test END AS outside
+FROM c GROUP BY symbol, bar_interval, feature, n_train, n_test
+"""

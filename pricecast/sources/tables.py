@@ -16,7 +16,7 @@ nothing that a reader would find.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -151,11 +151,13 @@ class PartitionedTable:
             return [folder]
         return [leaf for name in self._names(f"files/{folder}") if "=" in name for leaf in self._written(f"{folder}/{name}", depth - 1)]
 
-    def replace(self, rows: DataFrame, emptied: Iterable[tuple] = (), note: dict | None = None) -> int:
+    def replace(self, rows: DataFrame, emptied: Iterable[tuple] = (), describe: Callable[[dict[tuple, int]], dict | None] | None = None) -> int:
         """Commit ``rows`` as the new content of their partitions; returns the commit's number.
 
         ``emptied`` names partitions that lose their rows if ``rows`` has none for
-        them. All other partitions stay as they are.
+        them. All other partitions stay as they are. ``describe`` gets the row
+        counts of the written partitions, and may return a note that is
+        committed with them.
         """
         before = self.manifest()
         number = max([self.version(), *(int(name.split("=")[1]) for name in self._names("files") if name.startswith("commit="))]) + 1
@@ -177,6 +179,7 @@ class PartitionedTable:
             new.append({"values": values, "folder": leaf, "rows": counts[tuple(values)]})
         gone = {tuple(p["values"]) for p in new} | set(emptied)
         kept = [p for p in before["partitions"] if tuple(p["values"]) not in gone]
+        note = describe(counts) if describe else None
         self._publish(number, {"partitions": kept + new, "notes": before["notes"] + ([note] if note else [])})
         return number
 
@@ -196,7 +199,7 @@ class PartitionedTable:
 
     def remove_replaced(self) -> int:
         """Delete the replaced folders that this object wrote; those of earlier runs are left for whoever runs the table."""
-        unused = self._made & set(self.replaced())
+        unused = self._made - {p["folder"] for p in self.manifest()["partitions"]}
         for folder in unused:
             self._fs.delete(self._path(f"{self.root}/files/{folder}"), True)
         self._made -= unused

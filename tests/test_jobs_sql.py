@@ -7,6 +7,10 @@ import os
 import pytest
 
 from pricecast.operators import features as ft
+from pricecast.operators.adjust import ADJUSTED_BARS_SQL
+from pricecast.operators.gaps import MISSING_BAR_RANGES_SQL
+from pricecast.operators.rollup import DAILY_BARS_SQL
+from pricecast.operators.spans import FEATURES_BY_INTERVAL_SQL
 from pricecast.plans import jobs, streams
 from pricecast.plans import statements as st
 from tests.helpers import assert_frames_match, duck_frame
@@ -24,6 +28,11 @@ CASES = {
     "features_strict": (jobs.features_strict_job, ft.FEATURES_STRICT_SQL, K),
     "features_strict_notebook": (jobs.features_strict_notebook_job, ft.FEATURES_STRICT_NOTEBOOK_SQL, K),
     "training_set": (jobs.training_set_job, st.TRAINING_SET_SQL, K),
+    "features_by_interval": (jobs.features_by_interval_job, FEATURES_BY_INTERVAL_SQL, K),
+    "adjusted_bars": (jobs.adjusted_bars_job, ADJUSTED_BARS_SQL, K),
+    "feature_drift": (jobs.feature_drift_job, st.FEATURE_DRIFT_SQL, ["symbol", "bar_interval", "feature"]),
+    "missing_bar_ranges": (jobs.missing_bar_ranges_job, MISSING_BAR_RANGES_SQL, ["symbol", "bar_interval", "first_missing"]),
+    "daily_bars_from_intraday": (jobs.daily_bars_from_intraday_job, DAILY_BARS_SQL, ["symbol", "source_interval", "bar_time"]),
     "price_history": (jobs.price_history_job, st.PRICE_HISTORY_SQL, ["request_id", "bar_time"]),
     "quarantine_invalid_bars": (
         jobs.quarantine_invalid_bars_job,
@@ -55,7 +64,9 @@ def test_job_matches_statement(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["features_partial", "features_strict", "training_set", "usd_bars", "price_history",
-                                  "stream_bar_history", "incremental_features"])
+                                  "stream_bar_history", "incremental_features", "load_history_by_month",
+                                  "features_by_interval", "adjusted_bars", "feature_drift", "missing_bar_ranges",
+                                  "daily_bars_from_intraday"])
 def test_job_matches_statement_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):

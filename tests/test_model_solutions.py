@@ -64,6 +64,19 @@ def test_order_statistics_with_heavy_ties(spark):
     assert order_statistics(df, "v", ranks, read_rows=10, splits=8) == {r: sorted(values)[r] for r in ranks}
 
 
+def test_many_ranks_take_as_many_passes_as_one(spark):
+    df = spark.range(50_000).selectExpr("cast(id * 7919 % 50000 as double) as v")
+
+    def jobs(name: str, ranks: list[int]) -> int:
+        spark.sparkContext.setJobGroup(name, name)
+        assert order_statistics(df, "v", ranks, read_rows=50, splits=16) == {r: float(r) for r in ranks}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs("four ranks", [3, 12_500, 25_000, 49_999]) <= jobs("one rank", [12_500]) + 3  # ranges end in different rounds
+    with pytest.raises(ValueError):
+        order_statistics(df, "v", [50_000])
+
+
 def test_identity_link_fit_inside_the_domain_is_found(spark):
     x = np.linspace(-2, 2, 41)
     df = spark.createDataFrame([(float(v), float(v * v + 0.5), -1) for v in x], "x double, y double, fold int")
