@@ -15,8 +15,8 @@ from pricecast.operators.features import features_partial
 from pricecast.operators.gaps import missing_bar_ranges
 from pricecast.operators.ordered import with_halo
 from pricecast.operators.spans import features_by_interval
-from pricecast.plans.backtest import expanding_least_squares, forecast_backtest, with_folds
-from tests.helpers import HISTORY_SCHEMA, day
+from pricecast.plans.backtest import FORECASTS, best_forecasts, expanding_least_squares, forecast_backtest, with_folds
+from tests.helpers import HISTORY_SCHEMA, day, history_frame
 
 
 def test_splits_and_dividends_change_earlier_prices(spark):
@@ -98,3 +98,35 @@ def test_the_future_changes_no_earlier_fold(spark):
     changed = table.withColumn("label", F.when(F.col("_rn") > 25, 1e9).otherwise(F.col("label")))
     before, after = (forecast_backtest(t).where("fold < 5").orderBy("fold").collect() for t in (table, changed))
     assert before == after
+
+
+def test_the_best_forecast_is_chosen_for_every_series(spark):
+    """Each series' choice equals that of a direct computation over its rows."""
+    rng = np.random.default_rng(8)
+    closes = {"WALK": 100 + np.cumsum(rng.normal(0, 1, 60)), "WAVE": 100 + 10 * np.sin(np.arange(90) / 3), "FEW": np.arange(1.0, 6.0)}
+    features = features_partial(history_frame(spark, closes), keep_order=True)
+    found = {r["symbol"]: r for r in best_forecasts(features).collect()}
+    assert set(found) == set(closes)
+    assert (found["FEW"]["model"], found["FEW"]["rmse"], found["FEW"]["prediction"]) == ("last_close", None, 5.0)
+    for symbol in ("WALK", "WAVE"):
+        rows = features.where(F.col("symbol") == symbol).orderBy("bar_time").toPandas()
+        x, close = rows[list(FEATURES)].to_numpy(), rows["close"].to_numpy()
+        n, size = len(rows) - 1, (len(rows) - 1) // 6
+
+        def predict(model: str, past: int, rows: slice) -> np.ndarray:
+            if model == "last_close":
+                return close[rows]
+            mean, deviation = x[:past].mean(axis=0), x[:past].std(axis=0)
+            z = (x - mean) / np.where(deviation > 0, deviation, 1)
+            if model == "linear_regression":
+                b = np.linalg.pinv(z[:past], rcond=1e-8) @ (close[1:past + 1] - close[1:past + 1].mean())
+                return z[rows] @ b + close[1:past + 1].mean()
+            near = np.argsort(((z[rows][:, None] - z[None, :past]) ** 2).sum(axis=2), axis=1, kind="stable")[:, :5]
+            return close[1:][near].mean(axis=1)
+
+        starts = [n - k * size for k in range(5, 0, -1)]
+        rmse = {m: np.sqrt(np.mean(np.concatenate([(predict(m, s, slice(s, s + size)) - close[s + 1:s + size + 1]) ** 2 for s in starts]))) for m in FORECASTS}
+        best = min(FORECASTS, key=rmse.get)
+        assert found[symbol]["model"] == best
+        assert found[symbol]["rmse"] == pytest.approx(rmse[best], rel=1e-4)
+        assert found[symbol]["prediction"] == pytest.approx(predict(best, n, slice(n, n + 1))[0], rel=1e-5)
