@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.llm import chunks
 from pricecast.llm import words as w
 from pricecast.llm.components import connected_components
 from pricecast.session import materialize
@@ -46,6 +47,13 @@ CROWD = 4
 BLOCK_ROWS = 1024
 
 
+def _slices(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of rows with a bounded number of text bytes."""
+    for batch in batches:
+        if len(batch):
+            yield from chunks.slices(batch, text_column)
+
+
 def _sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> Iterator[np.ndarray]:
     """The distinct n-grams of each text, sorted.
 
@@ -84,13 +92,13 @@ def _word_levels(documents: DataFrame, text: str) -> bytes:
     block = 1 << 12
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in batches:
+        counts = np.zeros(1 << SLOT_BITS, np.int32)
+        for batch in _slices(batches, 0):
             hashes, _ = w.word_hashes(batch.column(0), w.NOT_SPACE)
             slots, n = np.unique((hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32), return_counts=True)
-            counts[slots] += n
+            counts[slots] = np.minimum(counts[slots] + n, np.iinfo(np.int32).max)
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used].astype(np.int64))], ["slot", "n"])
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         levels = np.zeros(block, np.uint8)
@@ -113,7 +121,7 @@ def _signatures(rows: DataFrame, doc_id: str, text: str, width: int, percent: in
     """Each text's set size, a digest of its set, and the set's prefix."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(levels, np.uint8)
-        for batch in batches:
+        for batch in _slices(batches, 1):
             sizes, digests, prefixes = [], [], []
             for grams in _sets(batch.column(1), width, table):
                 sizes.append(len(grams))
@@ -178,7 +186,7 @@ def _compare(rows: DataFrame, text: str, width: int, pairs: DataFrame) -> DataFr
     wanted = w.hash_filter(nodes, F.xxhash64("node"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _likely(batches, wanted):
+        for batch in _slices(_likely(batches, wanted), 1):
             sets = list(_sets(batch.column(1), width))
             joined = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
