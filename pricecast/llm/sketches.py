@@ -30,7 +30,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +126,20 @@ def _agreeing(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _sets_of(chosen: DataFrame, rows: DataFrame, text: str, width: int) -> DataFrame:
+    """``row, grams`` for the rows in ``chosen``, and for a few others that share their hash bits."""
+    wanted = w.hash_filter(chosen, F.xxhash64("row"))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = w.open_filter(wanted)
+        for batch in batches:
+            found = batch.select([0, 1]).filter(pa.array(w.passes(marked, batch.column(2).to_numpy())))
+            for part in chunks.slices(found, 1) if len(found) else ():
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1), width)], pa.binary())], ["row", "grams"])
+
+    return materialize(rows.select("row", F.col(text).cast("string").alias("text"), F.xxhash64("row").alias("key")).mapInArrow(select, "row bigint, grams binary"))
+
+
 def _confirmed(pairs: DataFrame, rows: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """``a, b, distance, linked`` of each pair, from the whole sets of both texts.
 
@@ -134,15 +147,7 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, text: str, width: int, percent
     groups, each with a copy of the set of ``b`` in front, and stream past it.
     """
     pairs = materialize(pairs)
-    both = pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct()
-    wanted = w.hash_filter(both, F.xxhash64("row"))
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = w.open_filter(wanted)
-        for batch in batches:
-            chosen = batch.select([0, 1]).filter(pa.array(w.passes(marked, batch.column(2).to_numpy())))
-            for part in chunks.slices(chosen, 1) if len(chosen) else ():
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1), width)], pa.binary())], ["row", "grams"])
+    sets = _sets_of(pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct(), rows, text, width)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.zeros(0, np.uint64)
@@ -160,7 +165,6 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, text: str, width: int, percent
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
                 zip(*found) if found else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.bool_()))], ["a", "b", "distance", "linked"])
 
-    sets = materialize(rows.select("row", F.col(text).cast("string").alias("text"), F.xxhash64("row").alias("key")).mapInArrow(select, "row bigint, grams binary"))
     groups = pairs.groupBy("b").agg(F.ceil(F.count("*") / FOLLOWERS).alias("groups"))
     followers = pairs.join(groups, "b").join(sets.withColumnRenamed("row", "a"), "a").select("a", "b", "grams", F.pmod(F.xxhash64("a"), "groups").alias("group"))
     copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("group")
@@ -170,8 +174,8 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, text: str, width: int, percent
 
 
 def _pairs_apart(rows: pa.Table, percent: int, least: float, best: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of each block whose sketches agree in ``least`` coordinates, or the ``best`` such pair of each row."""
-    block, side, node, n, component, near, far = (rows[c].to_numpy() for c in ("block", "side", "node", "n", "component", "near", "far"))
+    """The places of each block's pairs whose sketches agree in ``least`` coordinates, or of the ``best`` such pair of each row."""
+    block, side, n, component, near, far = (rows[c].to_numpy() for c in ("block", "side", "n", "component", "near", "far"))
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, BINS)
     left = np.flatnonzero(side == 0)
     # Rows are sorted by block and side, so the other side of a row's block is one run.
@@ -191,49 +195,91 @@ def _pairs_apart(rows: pa.Table, percent: int, least: float, best: bool) -> tupl
         if best:
             kept = kept[np.lexsort((-agreeing[kept], x[kept]))]
             kept = kept[np.diff(x[kept], prepend=-1) > 0]
-        found.append((node[x[kept]], node[y[kept]]))
+        found.append((x[kept], y[kept]))
         low = high
-    return tuple(np.concatenate(side) for side in zip(*found)) if found else (node[:0], node[:0])
-
-
-def _apart(members: DataFrame, percent: int, least: float, best: bool) -> DataFrame:
-    """Pairs ``a, b`` that share a band but no component.
-
-    In each band, texts apart from the first one's component are compared with
-    all others in blocks. By the triangle inequality, two texts are only similar
-    if their distances from the first text are.
-    """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in chain(batches, [None]):
-            if batch is not None and not len(batch):
-                continue
-            if batch is None:
-                whole, waiting = waiting, []
-            else:
-                blocks = batch.column(0).to_numpy()
-                last = int(np.flatnonzero(blocks == blocks[-1])[0])
-                if not last and (not waiting or waiting[-1].column(0)[0].as_py() == blocks[0]):
-                    waiting.append(batch)
-                    continue
-                whole, waiting = [*waiting, batch.slice(0, last)], [batch.slice(last)]
-            if whole:
-                a, b = _pairs_apart(pa.Table.from_batches(whole), percent, least, best)
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
-
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (left, left)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows regrouped so that no block is divided."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        blocks = batch.column(0).to_numpy()
+        last = int(np.flatnonzero(blocks == blocks[-1])[0])
+        if last or (waiting and waiting[-1].column(0)[0].as_py() != blocks[0]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """The texts of each band in blocks: those apart from the first one's component on side 0, all on side 1."""
     counts = members.groupBy("band").agg(F.count_if("apart").alias("n_apart"), F.count("*").alias("n_all")).where("n_apart > 0 and n_all > 1")
     rows = members.join(counts, "band")
-    columns = ["side", "node", "n", "component", "near", "far", "sketch"]
 
     def side(chosen: DataFrame, own: str, own_count: str, other: str, other_count: str, number: int) -> DataFrame:
         blocks = F.ceil(F.col(own_count) / BLOCK_ROWS)
         others = F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(other_count) / BLOCK_ROWS) - 1)
         placed = chosen.select("*", F.pmod(F.xxhash64("node"), blocks).alias(own), F.explode(others).alias(other), F.lit(number).alias("side"))
-        return placed.select(F.xxhash64("band", "i", "j").alias("block"), *columns)
+        return placed.select(F.xxhash64("band", "i", "j").alias("block"), "side", "node", "n", "component", "near", "far", "sketch")
+
+    return side(rows.where("apart"), "i", "n_apart", "j", "n_all", 0).unionByName(side(rows, "j", "n_all", "i", "n_apart", 1))
+
+
+def _dealt(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("block").sortWithinPartitions("block", "side")
+
+
+def _best_pairs(blocks: DataFrame, percent: int) -> DataFrame:
+    """Each text's most similar partner in another component, if their sketches are similar enough."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches):
+            a, b = (table["node"].to_numpy()[side] for side in _pairs_apart(table, percent, BINS * percent / 100, True))
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
-    sides = side(rows.where("apart"), "i", "n_apart", "j", "n_all", 0).unionByName(side(rows, "j", "n_all", "i", "n_apart", 1))
-    dealt = sides.repartition("block").sortWithinPartitions("block", "side")
-    return dealt.mapInArrow(compare, "a bigint, b bigint").distinct()
+    return _dealt(blocks).mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def _links_apart(blocks: DataFrame, rows: DataFrame, text: str, width: int, percent: int) -> DataFrame:
+    """All links ``a, b`` between components.
+
+    Sketches tell which texts of a block need their full sets. These are brought
+    to the block, and every pair that its sketches allow is counted there. So
+    pairs are never listed, however many there are in a large group.
+    """
+    blocks, least = materialize(blocks), BINS * (percent / 100 - SLACK)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches):
+            at = np.unique(np.concatenate(_pairs_apart(table, percent, least, False)))
+            yield from table.select(["block", "side", "node"]).take(pa.array(at)).to_batches()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches):
+            node, n = table["node"].to_numpy(), table["n"].to_numpy()
+            sets = [np.frombuffer(s, np.uint64) for s in table["grams"].to_pylist()]
+            x, y = _pairs_apart(table, percent, least, False)
+            a, b = [node[:0]], [node[:0]]
+            for low, high in zip(starts := np.flatnonzero(np.diff(x, prepend=-1)), [*starts[1:], len(x)]):
+                base = sets[x[low]]
+                for part in np.split(y[low:high], range(64, high - low, 64)):
+                    grams = np.concatenate([sets[k] for k in part])
+                    held = base[np.minimum(np.searchsorted(base, grams), len(base) - 1)] == grams
+                    common = np.add.reduceat(held, np.cumsum(n[part]) - n[part], dtype=np.int64)
+                    linked = part[100 * common >= percent * (n[part] + n[x[low]] - common)]
+                    a.append(np.full(len(linked), node[x[low]]))
+                    b.append(node[linked])
+            a, b = np.concatenate(a), np.concatenate(b)
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+    chosen = materialize(_dealt(blocks).mapInArrow(choose, "block bigint, side int, node bigint"))
+    sets = _sets_of(chosen.select(F.col("node").alias("row")).distinct(), rows, text, width).withColumnRenamed("row", "node")
+    full = blocks.join(chosen, ["block", "side", "node"]).join(sets, "node").select(*blocks.columns, "grams")
+    return materialize(_dealt(full).mapInArrow(count, "a bigint, b bigint").distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id="doc_id", text="text", width=5, percent=80) -> DataFrame:
@@ -258,18 +304,20 @@ def near_duplicate_groups(documents: DataFrame, doc_id="doc_id", text="text", wi
     distances = compared.select(F.col("a").alias("node"), F.col("b").alias("first"), "distance")
     others = materialize(met.where("node != first").join(distances, ["node", "first"], "left").join(nodes.select("node", "n", "sketch"), "node").select(
         "band", "first", "node", "n", "sketch", F.coalesce("distance", F.lit(0.0)).alias("near"), F.coalesce("distance", F.lit(1.0)).alias("far")))
-    groups, done = connected_components(links, "a", "b"), compared.select("a", "b")
-    for least, best in ((percent / 100, True), (percent / 100, False), (percent / 100 - SLACK, False)):
-        placed = others
+
+    def apart(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        groups, placed = connected_components(links, "a", "b"), others
         for node, name in (("node", "component"), ("first", "main")):
             named = groups.select(F.col("node").alias(node), F.col("component").alias(name))
             placed = placed.join(named, node, "left").withColumn(name, F.coalesce(name, node))
-        more = _apart(placed.withColumn("apart", F.col("component") != F.col("main")), percent, BINS * least, best)
-        more = materialize(more.join(done, ["a", "b"], "left_anti"))
-        if not more.isEmpty():
-            done = done.unionByName(more)
-            links = links.unionByName(_confirmed(more, rows, "text", width, percent).where("linked").select("a", "b"))
-            groups = connected_components(links, "a", "b")
+        return groups, _blocks(placed.withColumn("apart", F.col("component") != F.col("main")))
+
+    best = _confirmed(_best_pairs(apart(links)[1], percent), rows, "text", width, percent)
+    links = links.unionByName(best.where("linked").select("a", "b"))
+    groups, blocks = apart(links)
+    more = _links_apart(blocks, rows, "text", width, percent)
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more), "a", "b")
 
     named = members.join(groups, "node", "left").select("row", F.coalesce("component", "node").alias("component"))
     listed = rows.select("row", "doc_id").join(signatures.select("row", "n"), "row").join(named, "row", "left").withColumn("component", F.coalesce("component", "row"))
