@@ -12,8 +12,8 @@ into one preallocated buffer, which becomes the Arrow column.
 The loss mask lists the byte ranges of the texts that the model learns to write.
 
 Defined results: turns are ordered by turn, then role, then text, nulls first. A
-null role or text is empty. A conversation is one value, so its turns come
-together in one task.
+null role or text is empty. Turns without an id form one conversation, whose id is
+null. A conversation is one value, so its turns come together in one task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,14 +81,23 @@ def format_turns(roles: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return out, starts, text_to, text_to + text_sizes
 
 
+def _first_turns(ids: pa.Array) -> np.ndarray:
+    """Where another id than the one before stands, among sorted ids of any type; nulls are one id."""
+    if not len(ids):
+        return np.zeros(0, np.int64)
+    now, before = ids.slice(1), ids.slice(0, len(ids) - 1)
+    same = pc.or_(pc.fill_null(pc.equal(now, before), False), pc.and_(pc.is_null(now), pc.is_null(before)))
+    return np.concatenate([[0], np.flatnonzero(~same.to_numpy(zero_copy_only=False)) + 1])
+
+
 def _whole_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Sorted rows regrouped so that no conversation is divided."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         for rows in chunks.slices(batch, 3) if len(batch) else ():
             ids = rows.column(0)
-            last = ids.index(ids[len(ids) - 1]).as_py()
-            if waiting and (last or waiting[-1].column(0)[0] != ids[0]):
+            last = int(_first_turns(ids)[-1])
+            if waiting and (last or waiting[-1].column(0)[0].as_py() != ids[0].as_py()):
                 yield pa.Table.from_batches([*waiting, rows.slice(0, last)])
                 waiting = []
             elif last:
@@ -103,7 +113,7 @@ def format_conversations(turns: DataFrame, conv_id="conv_id", turn="turn", role=
         for table in _whole_conversations(batches):
             ids, roles, texts = (table.column(k).combine_chunks() for k in (0, 2, 3))
             out, starts, text_from, text_to = format_turns(roles, texts)
-            first = np.flatnonzero(np.concatenate([[True], ids.slice(1).to_numpy() != ids.slice(0, len(ids) - 1).to_numpy()]))
+            first = _first_turns(ids)
             offsets = np.append(starts[first], starts[-1])
             formatted = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)])
             conversation = np.searchsorted(first, np.arange(len(ids)), "right") - 1

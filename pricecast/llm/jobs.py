@@ -6,7 +6,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,21 +109,24 @@ def nearest_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of every conversation and of its learned texts, read back from the formatted text."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = {"n_turns": "bigint", "turns_sha256": "string", "loss_chars": "bigint", "loss_sha256": "string", "formatted_chars": "bigint"}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.itertuples():
-                turns, data = chat.read_turns(row.formatted), row.formatted.encode()
-                learned = "".join(chat.unescape(data[a:b]) for a, b in zip(row.loss_starts, row.loss_ends))
+            for formatted, starts, ends in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+                turns, data = chat.read_turns(formatted), formatted.encode()
+                learned = "".join(chat.unescape(data[a:b]) for a, b in zip(starts, ends))
                 said = "".join(f"{role}\n{text}\n" for role, text in turns)
-                rows.append((row.conv_id, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learned),
-                             hashlib.sha256(learned.encode()).hexdigest(), len(row.formatted)))
-            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+                rows.append((len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learned),
+                             hashlib.sha256(learned.encode()).hexdigest(), len(formatted)))
+            facts = [pa.array([row[k] for row in rows], pa.string() if kind == "string" else pa.int64())
+                     for k, kind in enumerate(columns.values())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *facts], ["conv_id", *columns])
 
     formatted = chat.format_conversations(conversations)
     kind = formatted.schema["conv_id"].dataType.simpleString()
-    return formatted.mapInPandas(
-        read, f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
+    return formatted.mapInArrow(read, ", ".join([f"conv_id {kind}", *(f"{name} {k}" for name, k in columns.items())]))
 
 
 def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:

@@ -14,13 +14,15 @@ for encoded credentials. They are reported only if they decode to one:
 Base64 may be wrapped into lines, which may be indented (as in YAML) or broken by
 an escaped ``\\n`` (as in JSON and source code).
 
-Offsets count characters (code points); ends are exclusive. Null is empty.
+Offsets count characters (code points); ends are exclusive. Null is empty. Texts of
+any length are scanned whole, and each block of encoded lines is read once.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import itertools
 import json
 import re
 from collections.abc import Iterator
@@ -42,8 +44,12 @@ _BASE64 = re.compile(rf"(?:[A-Za-z0-9+/]{{16,}}{_BREAK.pattern})*[A-Za-z0-9+/]+=
 #: What may stand before base64: no digit of the same run, but the letter of an escaped white space.
 _BEFORE = re.compile(r"(?<![A-Za-z0-9+/])|(?<=\\[nrt])")
 _HEX_KEY = re.compile(r"30[0-9A-Fa-f]{78,}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*")
+#: A run that starts like a token matches as a whole, so that it is read once; only a token has the group.
+_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]++(\.eyJ[A-Za-z0-9_-]*+\.[A-Za-z0-9_-]*+)?")
 _SSH_MAGIC = b"openssh-key-v1\0"
+_SSH_START = "b3BlbnNzaC1rZXktdjEA"
+#: How base64 of a private key starts.
+_KEY_START = re.compile(rf"M|{_SSH_START}")
 
 
 def _decode(digits: str) -> bytes | None:
@@ -107,6 +113,41 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
+def _key_kind(digits: str, low: int, high: int) -> str | None:
+    """The kind of private key that these base64 digits decode to; most places are ruled out by their first bytes."""
+    size, head = (high - low) * 3 // 4, _decode(digits[low:min(low + 28, high)]) or b""
+    if head.startswith(_SSH_MAGIC):
+        return "ssh_key" if int.from_bytes(head[15:19], "big") < size and is_ssh_key(_decode(digits[low:high]) or b"") else None
+    if len(head) < 6 or head[0] != 0x30:
+        return None
+    wide = head[1] & 0x7F if head[1] >= 0x80 else 0
+    stated = 2 + wide + int.from_bytes(head[2:2 + wide], "big") if wide else 2 + head[1]
+    return "der_key" if wide <= 4 and stated == size and is_der_key(_decode(digits[low:high]) or b"") else None
+
+
+def _keys_in_block(block: str) -> list[tuple[str, int, int]]:
+    """Keys that start at a line of a base64 block and reach to its end.
+
+    The line after an unpadded key may look like more of it, so a key may also end one line earlier.
+    """
+    breaks = [m.span() for m in _BREAK.finditer(block)]
+    starts, ends = [0, *(b for _, b in breaks)], [*(a for a, _ in breaks), len(block)]
+    digits = "".join(block[a:b] for a, b in zip(starts, ends)).rstrip("=")
+    places = list(itertools.accumulate((b - a for a, b in zip(starts, ends)), initial=0))
+    stops = [(ends[-1], len(digits)), *([(ends[-2], places[-2])] if breaks else [])]
+    found, done = [], 0
+    for start, place in zip(starts, places):
+        if start < done or not _KEY_START.match(block, start):
+            continue
+        for stop, last in stops:
+            kind = _key_kind(digits, place, last) if stop - start >= 40 else None
+            if kind:
+                found.append((kind, start, stop))
+                done = stop
+                break
+    return found
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """All ``(kind, start, end)`` of a text, by start and then by kind."""
     found = []
@@ -115,22 +156,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     at = 0
-    while (at := min((k for k in (text.find("M", at), text.find("b3BlbnNzaC1rZXktdjEA", at)) if k >= 0), default=-1)) >= 0:
-        # Base64 of a key starts with one of these.
-        match = _BASE64.match(text, at) if _BEFORE.match(text, at) else None
-        # The line after an unpadded key may look like more of it.
-        for run in (match[0], match[0][:max((x.start() for x in _BREAK.finditer(match[0])), default=0)]) if match else ():
-            data = _decode(run) if len(run) >= 40 else None
-            kind = data and ("der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None)
-            if kind:
-                found.append((kind, at, at + len(run)))
-                at += len(run) - 1
-                break
-        at += 1
+    while start := _KEY_START.search(text, at):
+        at = start.start()
+        block = _BASE64.match(text, at) if _BEFORE.match(text, at) else None
+        if block and len(block[0]) >= 40:
+            found += [(kind, at + a, at + b) for kind, a, b in _keys_in_block(block[0])]
+        at = block.end() if block else at + 1
     for match in _HEX_KEY.finditer(text):
         if len(match[0]) % 2 == 0 and is_der_key(bytes.fromhex(match[0])):
             found.append(("der_key", *match.span()))
-    found += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
+    found += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if m[1] and is_signed_token(m[0])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
