@@ -158,11 +158,13 @@ def tune_tweedie_regression_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _tune_trees(spark: SparkSession, data_dir: str, model: str, candidates: list[dict]) -> DataFrame:
-    return tuning.tune_and_evaluate(
-        model_inputs(spark, data_dir), model, candidates, tuning.make_tree(model),
-        lambda folds: tuning.tree_grid_scores(folds, model, candidates),
-    )
+def _tune_trees(spark: SparkSession, data_dir: str, model: str, candidates: list[dict], last: str | None = None) -> DataFrame:
+    def search(folds: DataFrame) -> DataFrame:
+        if last:
+            return tuning.two_step_tree_scores(folds, model, candidates, last)
+        return tuning.tree_grid_scores(folds, model, candidates)
+
+    return tuning.tune_and_evaluate(model_inputs(spark, data_dir), model, candidates, tuning.make_tree(model), search)
 
 
 def tune_random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +178,10 @@ def tune_adaboost_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_gradient_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune squared-loss gradient boosting over trees, rate, depth and minimum split size."""
-    return _tune_trees(spark, data_dir, "gradient_boosting", tuning.gradient_boosting_candidates())
+    """Tune squared-loss gradient boosting over trees, rate and depth, then over the minimum split size."""
+    return _tune_trees(spark, data_dir, "gradient_boosting", tuning.gradient_boosting_candidates(), "min_samples_split")
 
 
 def tune_regularized_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune second-order boosting over trees, rate, depth and minimum child weight."""
-    return _tune_trees(spark, data_dir, "regularized_boosting", tuning.regularized_boosting_candidates())
+    """Tune second-order boosting over trees, rate and depth, then over the minimum child weight."""
+    return _tune_trees(spark, data_dir, "regularized_boosting", tuning.regularized_boosting_candidates(), "min_child_weight")
