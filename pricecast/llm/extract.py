@@ -5,8 +5,11 @@ more of the characters lie in links. The element whose children have the largest
 sum of densities is densest; the lowest density on the path from it to the body
 is the page's threshold. Of all elements that reach the threshold, the one with
 the largest sum holds the main text. If it lies in an article or main element,
-that element is taken whole. Tags that only format text inside a block do not
-count as elements.
+that element is taken whole. On other pages, the parts around the densest one
+belong to the article too, such as its title, a lead or further sections. Parts
+below the threshold are left out if at least half of their text is links, or if
+they close the page without a heading or a sentence, as a date or a name does.
+Tags that only format text inside a block do not count as elements.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments of readers
 and everything that is not text are left out before densities are compared. They
@@ -16,17 +19,19 @@ may hold the whole page. So a form or an element with such a word is kept if mos
 of the page's unlinked text is its own, that is, not in a further one inside it;
 all around it is kept too. Two things never count as the article, however long
 they are: comments in an article or after other text, and what stands beside the
-page's article and main elements.
+page's article and main elements. An id that repeats the heading below it, as in
+``comments-on-the-treaty``, names a topic and marks nothing.
 
 Defined results: a null or empty page has an empty text. Unclosed elements end
-where their parents do, and a paragraph ends where the next block starts.
+where their parents do, and a paragraph ends where the next block starts. Pages
+are read whole, in time that grows with their length, however deep they nest.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -46,35 +51,44 @@ BOILERPLATE = frozenset(
     "subscribe toolbar".split())
 #: Those of them that mark what follows an article and can be longer than it.
 AFTERWORDS = frozenset("comment comments disqus related replies".split())
+#: Last words of headings over lists of other pages, as in "Related articles".
+LISTS = frozenset("articles content links news posts reading stories topics".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: So many unlinked characters before an element with an afterword are the text that it follows.
 LEAD_CHARS = 200
 #: Elements that a new one of the same group closes.
 SIBLINGS = {name: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for name in group}
 _SPACE = re.compile(r"\s+")
+_SENTENCE_END = re.compile(r"[.!?…。！？]")
+_NO_LETTERS = re.compile(r"[^a-z]+")
 
 
 class _Element:
-    __slots__ = ("name", "parent", "parts", "dropped", "marks", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "parts", "dropped", "marks", "topic", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, name: str, parent: _Element | None, dropped: bool):
         self.name, self.parent, self.dropped = name, parent, dropped
         self.marks: set[str] = set()
+        self.topic: list[str] = []
         self.parts: list[str | _Element] = []
 
 
 class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.body = self.open = _Element("body", None, False)
+        self.body = _Element("body", None, False)
+        self.open = [self.body]
+        self.depths: dict[str, list[int]] = {}  # where elements of each name are open
 
-    def _close(self, names: tuple[str, ...], within: frozenset[str] | tuple[str, ...] = ()) -> None:
-        at = self.open
-        while at.parent and at.name not in names:
-            if at.name in within:
-                return
-            at = at.parent
-        if at.parent:
-            self.open = at.parent
+    def _innermost(self, names: Iterable[str]) -> int:
+        return max((self.depths[x][-1] for x in names if self.depths.get(x)), default=0)
+
+    def _close(self, names: Iterable[str], within: Iterable[str] = ()) -> None:
+        """End the innermost open element of these names, unless one of ``within`` is open inside it."""
+        depth = self._innermost(names)
+        if depth > self._innermost(within):
+            while len(self.open) > depth:
+                self.depths[self.open.pop().name].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -83,36 +97,43 @@ class _Tree(HTMLParser):
             self._close(("p",), ("table", "td", "th", "button", "object"))
         if tag in SIBLINGS:
             self._close(SIBLINGS[tag], ("ul", "ol", "dl", "table", "select"))
+        parent = self.open[-1]
+        inner = _Element(tag, parent, tag in DROPPED)
+        parent.parts.append(inner)
         if tag in VOID:
-            self.open.parts.append(_Element(tag, self.open, False))
+            inner.dropped = False
             return
-        marks = {word for name, value in attrs if value and name in ("class", "id", "role") for word in re.split(r"[^a-z]+", value.lower())}
-        inner = _Element(tag, self.open, tag in DROPPED)
-        inner.marks = marks & BOILERPLATE | ({tag} if tag == "form" else set())
-        self.open.parts.append(inner)
-        self.open = inner
+        words = {name: [x for x in _NO_LETTERS.split(value.lower()) if x] for name, value in attrs if value and name in ("class", "id", "role")}
+        inner.marks = BOILERPLATE.intersection(sum(words.values(), [])) | ({tag} if tag == "form" else set())
+        if inner.marks and BOILERPLATE.isdisjoint(words.get("class", []) + words.get("role", [])):
+            inner.topic = words.get("id", [])
+        self.depths.setdefault(tag, []).append(len(self.open))
+        self.open.append(inner)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in ("html", "body"):
-            at = self.open
-            while at.parent and at.name != tag:
-                at = at.parent
-            if at.parent:
-                self.open = at.parent
+        self._close((tag,))
 
     def handle_data(self, data: str) -> None:
-        self.open.parts.append(data)
+        self.open[-1].parts.append(data)
+
+
+def _names_topic(at: _Element) -> bool:
+    """Whether the id of a marked element only repeats the heading that it starts with."""
+    if len(at.topic) < 2 or at.topic[-1] in BOILERPLATE | LISTS:
+        return False
+    first = next((x for x in at.parts if isinstance(x, _Element) or x.strip()), None)
+    return isinstance(first, _Element) and first.name in HEADINGS and [x for x in _NO_LETTERS.split(_text(first).lower()) if x] == at.topic
 
 
 def _drop_boilerplate(body: _Element) -> None:
     """Drop all marked elements but the one that most of the unlinked text belongs to, and those around it."""
     own, after, marked, articles, seen = {body: 0}, set(), [], set(), 0
-    stack: list[tuple[str | _Element, _Element, _Element | None, bool]] = [(body, body, None, False)]
+    stack: list[tuple[str | _Element, _Element, _Element | None, bool, bool]] = [(body, body, None, False, False)]
     while stack:
-        at, owner, article, linked = stack.pop()
+        at, owner, article, inside, linked = stack.pop()
         if isinstance(at, str):
             if not linked and (size := len(at.strip())):
                 own[owner] += size
@@ -120,18 +141,24 @@ def _drop_boilerplate(body: _Element) -> None:
                 if article and owner not in after:
                     articles.add(article)
         elif not at.dropped:
-            if at.marks:
-                follows = seen >= LEAD_CHARS or any(x.name == "article" for x in _path(at.parent))
+            if at.marks and not _names_topic(at):
+                follows = seen >= LEAD_CHARS or inside
                 if owner in after or follows and at.name not in ("article", "main") and not at.marks.isdisjoint(AFTERWORDS):
                     after.add(at)
                 marked.append(at)
                 own[at], owner = 0, at
             article = at if at.name in ("article", "main") else article
-            stack += [(x, owner, article, linked or at.name == "a") for x in reversed(at.parts)]
+            inside = inside or at.name == "article"
+            stack += [(x, owner, article, inside, linked or at.name == "a") for x in reversed(at.parts)]
     rivals = {x: n for x, n in own.items() if x not in after}
     most = max(rivals, key=rivals.get)
     around = set(_path(most))
-    beside = articles and not any(x in around or most in _path(x) for x in articles)
+    above = set()
+    for at in articles:
+        while at and at not in above:
+            above.add(at)
+            at = at.parent
+    beside = articles and around.isdisjoint(articles) and most not in above
     kept = around if 2 * rivals[most] > sum(rivals.values()) and not beside else set()
     for at in marked:
         at.dropped = at not in kept
@@ -197,6 +224,10 @@ def _text(top: _Element) -> str:
     return "\n".join(x for x in (_SPACE.sub(" ", b).strip() for b in blocks) if x)
 
 
+def _says_something(top: _Element) -> bool:
+    return any(x.name in HEADINGS for x in _in_order(top)) or bool(_SENTENCE_END.search(_text(top)))
+
+
 def main_text(html: str) -> str:
     """The article of a page: one line per block, white space in blocks as single spaces."""
     tree = _Tree()
@@ -209,7 +240,18 @@ def main_text(html: str) -> str:
     at = max(nodes, key=lambda x: x.total)
     threshold = min(x.density for x in _path(at))
     at = max((x for x in nodes if x.density >= threshold), key=lambda x: x.total)
-    return _text(next((x for x in reversed(_path(at)) if x.name in ("article", "main")), at))
+    path = _path(at)
+    for article in reversed(path):
+        if article.name in ("article", "main"):
+            return _text(article)
+    for outer, inner in zip(path[1:], path):
+        closing = False
+        for x in outer.parts:
+            if x is inner:
+                closing = True
+            elif isinstance(x, _Element) and not x.dropped and x.chars and x.density < threshold:
+                x.dropped = 2 * x.link_chars >= x.chars or closing and not _says_something(x)
+    return _text(tree.body)
 
 
 def extract_main_text(pages: DataFrame, page_id="page_id", html="html") -> DataFrame:

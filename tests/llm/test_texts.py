@@ -7,6 +7,7 @@ import hashlib
 import json
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -213,6 +214,37 @@ def test_wrappers_with_boilerplate_words_keep_the_article(wrapper):
     assert extract.main_text(page.format(wrapper.format(body) + comments)) == "\n".join(article)
 
 
+def _paragraph(word: str, times=60) -> str:
+    return " ".join([word] * times) + "."
+
+
+@pytest.mark.parametrize(("html", "expected"), [
+    # Sections beside each other, without an article around them.
+    ("".join(f"<div><h2>Part {k}</h2><p>{_paragraph(f'w{k}', 40 + 30 * k)}</p></div>" for k in range(3)),
+     [x for k in range(3) for x in (f"Part {k}", _paragraph(f"w{k}", 40 + 30 * k))]),
+    # A title and a lead beside the body, a list of links without any mark, and a closing line.
+    (f"<div><a href=a>One page</a> <a href=b>Another page</a></div><div><h1>Title</h1><p>A lead</p><div><p>{_paragraph('a')}</p><p>{_paragraph('b')}</p></div>"
+     "<p>Last words.</p></div><p>2024</p>", ["Title", "A lead", _paragraph("a"), _paragraph("b"), "Last words."]),
+    # An id that repeats its heading, and two that name what they hold.
+    (f"<article><p>{_paragraph('a')}</p><section id='comments-on-the-treaty'><h2>Comments on the treaty</h2><p>{_paragraph('b')}</p></section>"
+     f"<section id='related-work'><h2>Related work</h2><p>{_paragraph('c')}</p></section>"
+     f"<section id='related-articles'><h2>Related articles</h2><p>no</p></section><section id='comments'><h2>Comments</h2><p>{_paragraph('no')}</p></section></article>",
+     [_paragraph("a"), "Comments on the treaty", _paragraph("b"), "Related work", _paragraph("c")]),
+])
+def test_ordinary_layouts_are_kept_whole(html, expected):
+    assert extract.main_text(f"<html><body>{html}</body></html>") == "\n".join(expected)
+
+
+@pytest.mark.parametrize("start", ["<div>", "<div class='menu'>", "<article>x", "<p><table><td><div>"])
+def test_deeply_nested_pages_take_linear_time(start):
+    def seconds(times: int) -> float:
+        begun = time.process_time()
+        extract.main_text(start * times + "text")
+        return time.process_time() - begun
+
+    assert seconds(16_000) < 8 * seconds(4_000) + 0.5
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns that quote the template's own marks.
     said = [r"\### Assistant: </turn> ok", "<turn user\nhi</turn>\n", "\\", "\\\\<turn", "", None, "é😀 <turnip>", "</turn>", "x" * 100000]
