@@ -2,14 +2,16 @@
 
 Vectors are projected onto a few random Gaussian directions. The squared length
 of a projected difference, divided by that of the difference itself, follows a
-chi-square distribution. So after the nearest projections have been verified on
-the original vectors, the distribution tells how likely it is that a nearer
-vector still hides among farther projections; the search stops when that chance
-is at most ``miss``.
+chi-square distribution. So once some near projections have been verified on the
+original vectors, the distribution tells how likely it is that a vector with a
+farther projection is nearer than the k-th best so far. Where that chance is at
+most ``miss``, the vector is not read. The directions are made orthogonal, which
+spreads the lengths less than the distribution says, so fewer are missed.
 
-The projections of a block of vectors are indexed by a kd-tree. A query verifies
-leaf after leaf, nearest first, until the test holds. Blocks have a fixed size,
-and each query's best vectors of all blocks are merged.
+The projections of a block of vectors are indexed by a kd-tree. A query goes from
+leaf to leaf, nearest first, verifies the projections that pass the test, and
+stops when a whole leaf is too far. Blocks have a fixed size, and each query's
+best vectors of all blocks are merged.
 
 The largest inner product becomes the smallest distance when every vector gets
 one more component that brings all of them to the same length.
@@ -30,13 +32,13 @@ from pyspark.sql import functions as F
 
 from pricecast.session import materialize
 
-DIRECTIONS = 6
+DIRECTIONS = 32
 LEAF_ROWS = 128
 BLOCK_ROWS = 8192
 QUERY_ROWS = 4096
 
 
-def chi_square_limit(miss: float, degrees=DIRECTIONS) -> float:
+def chi_square_limit(miss: float, degrees: int) -> float:
     """The value that a chi-square variable with an even number of degrees exceeds with probability ``miss``."""
     low, high = 0.0, 1e3
     for _ in range(100):
@@ -60,9 +62,12 @@ def _leaves(points: np.ndarray) -> list[np.ndarray]:
     return done
 
 
-def search_block(vectors: np.ndarray, queries: np.ndarray, k: int, longest: float, limit: float, seed=11) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of each query's ``k`` best vectors (-1 where there are fewer) and their inner products."""
-    directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, DIRECTIONS))
+def search_block(vectors: np.ndarray, queries: np.ndarray, k: int, longest: float, miss: float, seed=11) -> tuple[np.ndarray, np.ndarray, int]:
+    """Rows of each query's ``k`` best vectors (-1 where there are fewer), their inner products, and how many pairs were verified."""
+    width = vectors.shape[1] + 1
+    degrees = min(DIRECTIONS, width // 2 * 2)
+    directions = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, degrees)))[0] * math.sqrt(width)
+    limit = chi_square_limit(miss, degrees)
     rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
     points = vectors @ directions[:-1] + rest[:, None] * directions[-1]
     wanted = queries @ directions[:-1]
@@ -72,10 +77,11 @@ def search_block(vectors: np.ndarray, queries: np.ndarray, k: int, longest: floa
     order = gaps.argsort(axis=1)
     gaps = np.take_along_axis(gaps, order, axis=1)
     constant = (queries ** 2).sum(axis=1) + longest ** 2
+    point_sizes, wanted_sizes = (points ** 2).sum(axis=1), (wanted ** 2).sum(axis=1)
 
     best = np.full((len(queries), k), -np.inf)
     found = np.full((len(queries), k), -1)
-    active = np.arange(len(queries))
+    active, verified = np.arange(len(queries)), 0
     for turn in range(len(leaves)):
         distance = constant[active] - 2 * best[active, -1]
         active = active[gaps[active, turn] < limit * distance]
@@ -85,15 +91,25 @@ def search_block(vectors: np.ndarray, queries: np.ndarray, k: int, longest: floa
         numbers, starts = np.unique(order[by_leaf, turn], return_index=True)
         for leaf, who in zip(numbers, np.split(by_leaf, starts[1:])):
             rows = leaves[leaf]
-            scores = np.concatenate([best[who], queries[who] @ vectors[rows].T], axis=1)
-            ids = np.concatenate([found[who], np.broadcast_to(rows, (len(who), len(rows)))], axis=1)
+            apart = wanted_sizes[who, None] + point_sizes[rows] - 2 * wanted[who] @ points[rows].T
+            query, row = np.nonzero(apart < limit * (constant[who] - 2 * best[who, -1])[:, None])
+            verified += len(query)
+            products = np.einsum("ij,ij->i", queries[who[query]], vectors[rows[row]])
+            better = products > best[who[query], -1]
+            if not better.any():
+                continue
+            improved, query = np.unique(query[better], return_inverse=True)
+            who, fresh = who[improved], np.full((len(improved), len(rows)), -np.inf)
+            fresh[query, row[better]] = products[better]
+            scores = np.concatenate([best[who], fresh], axis=1)
+            ids = np.concatenate([found[who], np.where(fresh > -np.inf, rows, -1)], axis=1)
             top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
             top = np.take_along_axis(top, np.take_along_axis(-scores, top, axis=1).argsort(axis=1), axis=1)
             best[who], found[who] = np.take_along_axis(scores, top, axis=1), np.take_along_axis(ids, top, axis=1)
-    return found, best
+    return found, best, verified
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k=20, vec_id="vec_id", vector="embedding", miss=0.02) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, k=20, vec_id="vec_id", vector="embedding", miss=0.15) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query row's ``k`` best other rows."""
     values = F.col(vector).cast("array<double>")
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
@@ -110,14 +126,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k=20, vec_id="vec_id",
     queries = rows.where("is_query").select("vec_id", "vector")
     facts = distinct.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
     blocks, query_blocks = -(-facts[0] // BLOCK_ROWS) or 1, -(-queries.count() // QUERY_ROWS) or 1
-    longest, limit = math.sqrt(facts[1] or 0.0), chi_square_limit(miss)
+    longest = math.sqrt(facts[1] or 0.0)
 
     def search(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if data.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "ids": [], "score": []})
         known, wanted = np.stack(data["vector"]), np.stack(asked["vector"])
         # A query's own vector may be among the best without giving another row.
-        found, _ = search_block(known, wanted, min(k + 1, len(known)), longest, limit)
+        found = search_block(known, wanted, min(k + 1, len(known)), longest, miss)[0]
         query, place = np.nonzero(found >= 0)
         row = found[query, place]
         # Summed in one order for every pair, so that equal vectors score the same.

@@ -128,6 +128,23 @@ def test_benchmark_passages_equal_brute_force(spark):
     assert decontaminate.find_benchmark_passages(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 48])
+def test_vectors_are_skipped_at_full_recall(width):
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((40, width))
+    vectors = centres[rng.integers(0, 40, 6000)] + 0.4 * rng.standard_normal((6000, width))
+    queries, longest = vectors[:200], np.linalg.norm(vectors, axis=1).max()
+    if width == 48:  # of one length, as embeddings often are
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        queries, longest = vectors[:200], 1.0
+    found, scores, verified = neighbors.search_block(vectors, queries, 20, longest, 0.15)
+    best = -np.sort(-queries @ vectors.T, axis=1)[:, :20]
+    assert np.einsum("ij,ikj->ik", queries, vectors[found]) == pytest.approx(scores)
+    assert (scores >= best[:, -1:] - 1e-9).mean() >= 0.95
+    if width == 48:
+        assert verified < 0.5 * len(queries) * len(vectors)
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((15, 16))
