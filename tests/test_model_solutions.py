@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pricecast.models.glm import fit_many
+from pricecast.models.glm import TweedieRegressor, fit_many
 from pricecast.models.neighbors import nearest_neighbours
 from pricecast.operators.stats import order_statistics
 from pricecast.plans.modeling import per_series_least_squares
@@ -87,5 +87,30 @@ def test_identity_link_fit_inside_the_domain_is_found(spark):
     assert fit["coefficients"][0] == pytest.approx(0, abs=1e-6)
 
 
+def log_link_pull(spark, x, y, power, **settings) -> np.ndarray:
+    """The relative slope of the penalised deviance at the fitted coefficients, 0 at its minimum."""
+    names = [f"x{i}" for i in range(x.shape[1])]
+    df = spark.createDataFrame(pd.DataFrame(dict(zip(names, x.T), label=y)))
+    model = TweedieRegressor(names, power=power, link="log", **settings).fit(df)
+    b = np.array(model.getOrDefault("coefficients"))
+    mu = np.exp(model.getOrDefault("intercept") + x @ b)
+    pull = np.column_stack([np.ones(len(x)), x]).T @ ((y - mu) * mu ** (1 - power)) / len(y)
+    return (pull - settings["alpha"] * np.concatenate([[0], b])) / (y * mu ** (1 - power)).mean()
+
+
+def test_gamma_fit_over_labels_of_all_sizes_takes_few_passes(spark):
+    rng = np.random.default_rng(8)
+    level = np.exp(rng.normal(5, 4.5, 3000))
+    x = np.column_stack([level, level * rng.uniform(0.5, 1.5, 3000)])
+    y = level * rng.uniform(0.9, 1.1, 3000)
+    assert log_link_pull(spark, (x - x.mean(0)) / x.std(0), y, 2.0, alpha=1.0, maxIter=20) == pytest.approx(np.zeros(3), abs=1e-8)
+
+
+def test_poisson_fit_bears_a_mean_too_small_for_a_double(spark):
+    x, y = np.tile([-1.0, 1.0], 30), np.tile([1.0, 3.0], 30)
+    x, y = np.append(x, -5000.0)[:, None], np.append(y, 0.0)
+    assert log_link_pull(spark, x, y, 1.0, alpha=0.01) == pytest.approx(np.zeros(2), abs=1e-8)
+
+
 def test_gamma_settings_name_only_what_is_searched():
     assert {tuple(sorted(p)) for p in gamma_candidates()} == {("alpha", "fit_intercept")}
