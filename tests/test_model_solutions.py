@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pricecast.models import neighbors
 from pricecast.models.glm import TweedieRegressor, fit_many
 from pricecast.models.neighbors import nearest_neighbours
 from pricecast.operators.stats import order_statistics
@@ -57,6 +58,16 @@ def test_neighbours_equal_brute_force_with_one_point_repeated_often(spark, appro
                 assert found[q, rank] == (at, pytest.approx(distance[at], abs=1e-9))
 
 
+def test_queries_that_reach_many_cells_are_passed_on_in_bounded_parts():
+    places = np.arange(400, dtype=float)[:, None]
+    cells = neighbors.Cells(places, np.array([0, 400]), np.array([[200.0]]), np.ones(400), np.zeros(400), np.array([200.0]))
+    queries = pd.DataFrame({"id": np.arange(500), "x": np.linspace(0, 399, 500)})
+    parts = list(neighbors._candidates(["x"], cells, 400, False, 2)([queries]))
+    assert max(map(len, parts)) <= 1 << 15
+    found = pd.concat(parts)
+    assert len(found) == 500 * 400 == len(found[["id", "_cell"]].drop_duplicates())
+
+
 def test_order_statistics_with_heavy_ties(spark):
     values = [1.0] * 900 + [2.0, 3.0, 5.0] * 20
     df = spark.createDataFrame([(v,) for v in values], "v double")
