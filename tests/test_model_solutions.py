@@ -12,6 +12,7 @@ from pricecast.models.neighbors import nearest_neighbours
 from pricecast.operators.stats import order_statistics
 from pricecast.plans.modeling import per_series_least_squares
 from pricecast.plans.tuning import gamma_candidates
+from pricecast.session import materialize
 
 
 def test_least_squares_per_series_equals_a_direct_solve(spark):
@@ -68,6 +69,26 @@ def test_queries_that_reach_many_cells_are_passed_on_in_bounded_parts():
     assert len(found) == 500 * 400 == len(found[["id", "_cell"]].drop_duplicates())
 
 
+def test_a_query_meets_few_cells(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    points = rng.lognormal(0, 1.5, (20_000, 1)) * (1 + 0.1 * rng.standard_normal((20_000, 4)))
+    table = spark.createDataFrame(pd.DataFrame(points, columns=list("abcd")).assign(id=np.arange(20_000), label=1.0))
+    met = []
+
+    def recorded(df):
+        stored = materialize(df)
+        if "_cell" in stored.columns and "label" not in stored.columns:
+            met.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(neighbors, "materialize", recorded)
+    found = nearest_neighbours(table, table.where("id % 40 = 0"), list("abcd"), ["id"], "label", 5).toPandas()
+    assert sum(met) <= 10 * 500
+    for q, near in found.groupby("id"):
+        distance = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        assert near.sort_values("rank")["n_id"].tolist() == distance.argsort()[:5].tolist()
+
+
 def test_order_statistics_with_heavy_ties(spark):
     values = [1.0] * 900 + [2.0, 3.0, 5.0] * 20
     df = spark.createDataFrame([(v,) for v in values], "v double")
