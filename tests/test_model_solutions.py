@@ -89,6 +89,20 @@ def test_a_query_meets_few_cells(spark, monkeypatch):
         assert near.sort_values("rank")["n_id"].tolist() == distance.argsort()[:5].tolist()
 
 
+def test_approximate_search_finds_most_neighbours_over_many_cells(spark):
+    rng = np.random.default_rng(9)
+    points = rng.lognormal(0, 1.5, (20_000, 1)) * (1 + 0.1 * rng.standard_normal((20_000, 4)))
+    table = spark.createDataFrame(pd.DataFrame(points, columns=list("abcd")).assign(id=np.arange(20_000), label=1.0))
+    found = nearest_neighbours(table, table.where("id % 40 = 0"), list("abcd"), ["id"], "label", 5, approximate=True, target_rows=1024).toPandas()
+    exact = 0
+    for q, near in found.groupby("id"):
+        distance = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        best = distance.argsort()[:5]
+        assert near["n_id"].nunique() == 5 and near["distance"].max() <= 2 * distance[best[-1]] + 1e-9
+        exact += set(near["n_id"]) == set(best)
+    assert exact >= 0.9 * 500
+
+
 def test_order_statistics_with_heavy_ties(spark):
     values = [1.0] * 900 + [2.0, 3.0, 5.0] * 20
     df = spark.createDataFrame([(v,) for v in values], "v double")
