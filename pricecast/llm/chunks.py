@@ -20,12 +20,12 @@ SLICE_BYTES = 1 << 23
 REMEMBERED = 1 << 20
 
 
-def slices(batch: pa.RecordBatch, text_column: int) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text_column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with a bounded number of text bytes, but at least one row."""
     _, offsets = w.utf8(batch.column(text_column))
     low = 0
     while low < len(batch):
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         yield batch.slice(low, high - low)
         low = high
 

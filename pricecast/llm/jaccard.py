@@ -10,7 +10,8 @@ are multiplied:
 * An entry's place in both prefixes and both sizes bound the overlap from above.
   Pairs whose bound is too small are dropped before they are counted.
 
-Each column first compares its rows with one leader. Rows that a chain of links
+Each column first compares its rows with one leader, its first row, so that the
+columns of one passage mostly have the same leader. Rows that a chain of links
 already joins need no further comparison; only rows of a column that lie in
 different components are paired up. If many rows have the same leader, they are
 not paired one by one: a dense product of their incidence with the leader's
@@ -42,33 +43,47 @@ from pricecast.session import materialize
 
 SLOT_BITS = 22
 LEVEL_BITS = 6
+#: Texts are hashed in runs of so many bytes.
+TEXT_BYTES = 1 << 21
+#: An n-gram is frequent if it occurs so often in one run of ``chunks.SLICE_BYTES``.
+FREQUENT = 4
+#: The level of frequent n-grams starts here; all others come before them.
+FREQUENT_LEVEL = 32
 #: Rows with one leader are compared by a dense product if there are at least so many.
 CROWD = 4
 BLOCK_ROWS = 1024
 
 
-def _slices(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], text_column: int, size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in runs of rows with a bounded number of text bytes."""
     for batch in batches:
         if len(batch):
-            yield from chunks.slices(batch, text_column)
+            yield from chunks.slices(batch, text_column, size)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - SLOT_BITS)
 
 
 def _sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> Iterator[np.ndarray]:
     """The distinct n-grams of each text, sorted.
 
-    With ``levels``, an n-gram's first bits are the level of its rarest word, so
-    that sorting puts rare n-grams first.
+    With ``levels``, an n-gram's first bits are its level, so that sorting puts
+    rare n-grams first.
     """
     hashes, bounds = w.word_hashes(texts, w.NOT_SPACE)
-    common = None if levels is None else levels[hashes >> np.uint64(64 - SLOT_BITS)].astype(np.uint64)
+    common = None if levels is None else np.minimum(levels[_slots(hashes)], FREQUENT_LEVEL - 1)
 
     def grams_of(low: int, high: int, n: int) -> np.ndarray:
-        found = w.shingle_hashes(hashes[low:high], n) >> np.uint64(LEVEL_BITS)
-        if common is not None and len(found):
-            rarest = np.lib.stride_tricks.sliding_window_view(common[low:high], n).min(axis=1)
-            found |= rarest << np.uint64(64 - LEVEL_BITS)
-        return found
+        found = w.shingle_hashes(hashes[low:high], n)
+        if common is None or not len(found):
+            return found >> np.uint64(LEVEL_BITS)
+        level = levels[_slots(found) + np.uint64(1 << SLOT_BITS)]
+        rarest = common[low:high - n + 1].copy()
+        for k in range(1, n):
+            np.minimum(rarest, common[low + k:high - n + 1 + k], out=rarest)
+        level = np.where(level > 0, np.minimum(level, FREQUENT_LEVEL - 1) + FREQUENT_LEVEL, rarest)
+        return found >> np.uint64(LEVEL_BITS) | level.astype(np.uint64) << np.uint64(64 - LEVEL_BITS)
 
     grams = grams_of(0, len(hashes), width)
     for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -82,32 +97,50 @@ def _sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> Iter
         yield found[keep]
 
 
-def _word_levels(documents: DataFrame, text: str) -> bytes:
-    """The logarithm of how often the words of each hash slot occur, one byte per slot.
+def _frequent(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of n-grams that occur at least ``FREQUENT`` times, and how often."""
+    slots = _slots(grams).astype(np.int32)
+    coarse = slots >> 2
+    slots = slots[np.bincount(coarse, minlength=1)[coarse] >= FREQUENT]  # leaves few to sort
+    slots, n = np.unique(slots, return_counts=True)
+    return slots[n >= FREQUENT], n[n >= FREQUENT]
+
 
-    An n-gram is at most as frequent as its rarest word. The table has
-    ``2**SLOT_BITS`` bytes at any input size. It only orders the n-grams, so a
-    level that is off makes the search slower, never wrong.
+def _levels(documents: DataFrame, text: str, width: int) -> bytes:
+    """The logarithm of how often words, and then frequent n-grams, occur: one byte for each slot of their hashes.
+
+    An n-gram is at most as frequent as its rarest word, but a passage that many
+    texts repeat may well be made of common words. So n-grams that are frequent
+    in some run of texts are counted themselves. The table has
+    ``2 * 2**SLOT_BITS`` bytes at any input size. It only orders the n-grams, so
+    a level that is off makes the search slower, never wrong.
     """
     block = 1 << 12
 
+    def counted(slots: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for low in range(0, len(slots), 1 << 16):
+            part = slice(low, low + (1 << 16))
+            yield pa.RecordBatch.from_arrays([pa.array(slots[part].astype(np.int32)), pa.array(n[part].astype(np.int64))], ["slot", "n"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.int32)
-        for batch in _slices(batches, 0):
+        for batch in _slices(batches, 0, chunks.SLICE_BYTES):
             hashes, _ = w.word_hashes(batch.column(0), w.NOT_SPACE)
-            slots, n = np.unique((hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32), return_counts=True)
+            slots, n = np.unique(_slots(hashes).astype(np.int32), return_counts=True)
             counts[slots] = np.minimum(counts[slots] + n, np.iinfo(np.int32).max)
+            slots, n = _frequent(w.shingle_hashes(hashes, width))
+            yield from counted(slots + (1 << SLOT_BITS), n)
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used].astype(np.int64))], ["slot", "n"])
+        yield from counted(used, counts[used])
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         levels = np.zeros(block, np.uint8)
         levels[rows["slot"] % block] = np.log2(rows["n"].to_numpy(float)).astype(np.uint8)
         return pd.DataFrame({"block": [rows["slot"].iloc[0] // block], "levels": [levels.tobytes()]})
 
-    counted = documents.select(F.col(text).cast("string").alias("text")).mapInArrow(scan, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    out = bytearray(1 << SLOT_BITS)
-    for at, levels in counted.groupBy((F.col("slot") / block).cast("int")).applyInPandas(pack, "block int, levels binary").collect():
+    found = documents.select(F.col(text).cast("string").alias("text")).mapInArrow(scan, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    out = bytearray(2 << SLOT_BITS)
+    for at, levels in found.groupBy((F.col("slot") / block).cast("int")).applyInPandas(pack, "block int, levels binary").collect():
         out[at * block:(at + 1) * block] = levels
     return bytes(out)
 
@@ -251,7 +284,7 @@ def _followers_apart(followers: DataFrame, percent: int) -> DataFrame:
 def _grouped(rows: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     """``row, doc_id, n, first`` of each numbered row; ``first`` has the ``doc_id`` and ``row`` that come first in its group."""
     doc_id, text = f"document.`{doc_id}`", f"document.`{text}`"
-    signatures = materialize(_signatures(rows, doc_id, text, width, percent, _word_levels(rows, text)))
+    signatures = materialize(_signatures(rows, doc_id, text, width, percent, _levels(rows, text, width)))
     own = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "row")
     classes = materialize(signatures.where("n > 0").groupBy("set_key").agg(F.min("row").alias("node"), F.min(own).alias("first")))
     # A few other members of a class may slip through. They are near duplicates like any others.
@@ -262,7 +295,7 @@ def _grouped(rows: DataFrame, doc_id: str, text: str, width: int, percent: int)
     shared = materialize(shared)
     entries = materialize(_entries(nodes, firsts, w.hash_filter(shared, F.col("gram"))).join(shared, "gram", "left_semi"))
 
-    leaders = materialize(entries.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("leader")).select("gram", "leader.*"))
+    leaders = materialize(entries.groupBy("gram").agg(F.min(F.struct("node", "place", "n")).alias("leader")).select("gram", "leader.*"))
     met = entries.alias("x").join(leaders.alias("y"), "gram").where("x.node != y.node").where(_possible("x", "y", percent))
     compared = _compare(rows, text, width, met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     links = _linked(compared, percent)

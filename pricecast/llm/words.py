@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 18
 FILTER_BITS = 24
 
 _CODES = np.arange(256)

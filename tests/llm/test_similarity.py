@@ -69,6 +69,23 @@ def test_groups_equal_brute_force(spark, width, percent):
     assert {r["doc_id"] for r in kept.collect()} == {component for _, component in found.values()}
 
 
+def test_texts_that_share_a_passage_of_common_words_are_hardly_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = [f"w{i}" for i in range(40)]
+    texts = [(i, " ".join([*rng.choices(passage, k=60), *passage])) for i in range(200)]
+    compare, compared = jaccard._compare, []
+
+    def counted(rows, text, width, pairs):
+        compared.append(pairs.distinct().count())
+        return compare(rows, text, width, pairs)
+
+    monkeypatch.setattr(jaccard, "_compare", counted)
+    df = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(2)
+    found = jaccard.near_duplicates(df, width=4, percent=85).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in found) and len(found) == len(texts)
+    assert sum(compared) < len(texts)
+
+
 def test_null_and_repeated_ids_keep_rows_apart(spark):
     def text(name, edits=0):
         return " ".join([*(f"{name}{i}" for i in range(60 - edits)), *(f"{name}x{edits}y{i}" for i in range(edits))])
